@@ -40,9 +40,10 @@ def number_collapsed(groups: DataFrame, key: str, order: list[Column]) -> DataFr
 
 def expand_versions(numbered: DataFrame, version_col: str) -> DataFrame:
     """One row per version: a delivery with ``c`` copies yields ``c`` rows."""
-    first = F.col(VERSION_END) - F.col(COPIES) + 1
+    first = (F.col(VERSION_END) - F.col(COPIES) + 1).cast("bigint")
+    last = F.col(VERSION_END).cast("bigint")
     return (numbered
-            .withColumn(version_col, F.explode(F.sequence(first, F.col(VERSION_END))).cast("bigint"))
+            .withColumn(version_col, F.explode(F.sequence(first, last)))
             .drop(COPIES, VERSION_END, VERSIONS_TOTAL))
 
 
