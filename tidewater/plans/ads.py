@@ -310,8 +310,7 @@ def mart_job(spark: SparkSession, data_dir: str, mart_path: str | None = None) -
     result = mart(fact(reports), dim(objects))
     merged = merge_into(result, mart_path or f"{run}/mart", "pkey", ["date"],
                         quarantine_path=f"{run}/quarantine", stage_root=run)
-    quarantined = read_stored(spark, f"{run}/quarantine", result.schema)
-    return merged.merged.unionByName(quarantined)
+    return merged.merged.unionByName(merged.quarantined)
 
 
 def dim_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
