@@ -152,7 +152,7 @@ def paged_source(pages: DataFrame) -> DataFrame:
         F.col("element_index").cast("int"), "element")
 
 
-def _items(page_rows: DataFrame) -> DataFrame:
+def page_items(page_rows: DataFrame) -> DataFrame:
     """Elements of pages, or one marker item for a page without ``elements``."""
     items = F.when(F.col("is_marker"), F.array(F.lit(None).cast("string"))).otherwise(
         F.col("elements"))
@@ -166,7 +166,7 @@ def _element_id(element: Column) -> Column:
 def entity_envelopes(pages: DataFrame, endpoint: str) -> DataFrame:
     """Envelope rows of one paged entity endpoint, per run."""
     reached = reached_pages(pages).filter(F.col("endpoint") == endpoint)
-    items = _items(reached)
+    items = page_items(reached)
     marker = F.col("__element").isNull()
     element_id = F.coalesce(_element_id(F.col("__element")), F.lit(""))
     payload = F.when(marker, F.lit(MARKER_PAYLOAD)).otherwise(F.col("__element"))
@@ -194,7 +194,7 @@ def report_responses(pages: DataFrame) -> DataFrame:
 
 def report_envelopes(responses: DataFrame) -> DataFrame:
     """Report rows of non-error responses: one per element, or a marker row."""
-    items = _items(responses.filter(~F.col("is_error")))
+    items = page_items(responses.filter(~F.col("is_error")))
     marker = F.col("__element").isNull()
     return items.select(
         "run_at", "report_date", hash_identifier(F.col("user_id")).alias("user_hash"),
