@@ -86,6 +86,55 @@ def scalar_text_as_written(v: Column, raw: Column, key: str) -> Column:
             .otherwise(scalar_text(v)))
 
 
+def text_struct(fields: dict) -> StructType:
+    """Like :func:`variant_struct`, with STRING leaves.
+
+    A string leaf holds a JSON string's value, ``true``/``false``, a number
+    as Java renders it, or the compact JSON text of an object or array.  It
+    is cheaper to build than a variant and is the form the hot paths use.
+    """
+    out = []
+    for name, sub in fields.items():
+        dtype = StringType() if sub is None else sub if isinstance(sub, DataType) else text_struct(sub)
+        out.append(StructField(name, dtype, True))
+    return StructType(out)
+
+
+def _looks_like_container(leaf: Column) -> Column:
+    return leaf.startswith("{") | leaf.startswith("[")
+
+
+def text_scalar(leaf: Column) -> Column:
+    """Scalar text of a string leaf; objects and arrays give NULL.
+
+    Used where a value is never a string starting with ``{`` or ``[``
+    (identifiers, dates, enum values, metrics).
+    """
+    return F.when(~_looks_like_container(leaf), leaf)
+
+
+def member_is_container(raw: Column, key: str) -> Column:
+    """True when top-level member ``key`` of the flat object ``raw`` is an
+    object or an array (its value starts with ``{`` or ``[`` unquoted)."""
+    key_pattern = re.escape(key).replace("/", r"\\?/")
+    return raw.rlike('"' + key_pattern + r'"\s*:\s*[\[{]')
+
+
+def text_scalar_as_written(leaf: Column, raw: Column, key: str) -> Column:
+    """Exact scalar text of top-level member ``key`` of the flat object ``raw``.
+
+    Strings keep their value (even one starting with ``[``), numbers keep
+    the digits of the source line (``3.0`` stays ``3.0``), and objects and
+    arrays give NULL.  The raw line is only searched when the leaf looks like
+    a number or a container, so most values cost nothing extra.
+    """
+    token = F.nullif(raw_number_token(raw, key), F.lit(""))
+    looks_numeric = leaf.rlike(r"^-?[0-9]")
+    return (F.when(looks_numeric & token.isNotNull(), token)
+            .when(_looks_like_container(leaf) & member_is_container(raw, key), F.lit(None))
+            .otherwise(leaf))
+
+
 def json_text(v: Column) -> Column:
     """Compact JSON text of a sub-document; NULL when the path is missing.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import (json_text, last_segment, md5_concat, parse_object, scalar_text,
                                  strict_cast, variant_struct)
+from tidewater.functions.json import text_scalar, text_struct
 from tidewater.operators.merge import merge_into
 from tidewater.operators.quality import ModelChecks, constant_check, numeric_type_failures, run_checks
 from tidewater.operators.sinks import read_stored, store_and_reload
@@ -65,7 +66,7 @@ DIM_COLUMNS = ["pkey", "sourcefile", "personid", "accountid", "adid", "status",
                "details", "finalurls", "addedbygoogleads", "approvalstatus", "adgroupid"]
 MART_COLUMNS = FACT_COLUMNS + ["type", "status", "finalurls"]
 
-REPORT_SCHEMA = variant_struct({
+REPORT_SCHEMA = text_struct({
     "campaign": {"id": None},
     "adGroup": {"baseAdGroup": None},
     "segments": {"date": None, "device": None, "adNetworkType": None},
@@ -95,20 +96,25 @@ def without_no_data(raw: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- fact
 
 def fact(reports: DataFrame) -> DataFrame:
-    """Daily metrics per landed file, day, ad, device and network."""
+    """Daily metrics per landed file, day, ad, device and network.
+
+    The payload is parsed once into text leaves.  Identifiers, segments and
+    metrics are scalars; a value that is an object or an array reads as NULL.
+    ``interactioneventtypes`` is the compact JSON text of its list.
+    """
     p = parse_object(F.col("json_payload"), REPORT_SCHEMA)
     rows = without_no_data(reports).select(
         "sourcefile", "personid", "accountid", "adid", p.alias("p"))
     grouped = rows.select(
         "sourcefile", "personid", "accountid",
-        scalar_text(F.col("p.campaign.id")).alias("campaignid"),
-        last_segment(scalar_text(F.col("p.adGroup.baseAdGroup")), "/").alias("adgroupid"),
-        json_text(F.col("p.metrics.interactionEventTypes")).alias("interactioneventtypes"),
-        scalar_text(F.col("p.segments.date")).alias("date"),
-        scalar_text(F.col("p.segments.device")).alias("device"),
-        scalar_text(F.col("p.segments.adNetworkType")).alias("adnetworktype"),
+        text_scalar(F.col("p.campaign.id")).alias("campaignid"),
+        last_segment(text_scalar(F.col("p.adGroup.baseAdGroup")), "/").alias("adgroupid"),
+        F.col("p.metrics.interactionEventTypes").alias("interactioneventtypes"),
+        text_scalar(F.col("p.segments.date")).alias("date"),
+        text_scalar(F.col("p.segments.device")).alias("device"),
+        text_scalar(F.col("p.segments.adNetworkType")).alias("adnetworktype"),
         "adid",
-        *[strict_cast(scalar_text(F.col("p.metrics")[key]), t, key).alias(col)
+        *[strict_cast(text_scalar(F.col("p.metrics")[key]), t, key).alias(col)
           for col, key, t in REPORT_METRICS],
     )
     aggs = []

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import (batch_time, key_timestamp_text, lenient_amount, lenient_int,
-                                 parent_folder, parse_object, scalar_text_as_written,
-                                 short_us_date, surrogate_key, variant_struct)
+                                 parent_folder, parse_object, short_us_date, surrogate_key)
+from tidewater.functions.json import text_scalar_as_written, text_struct
 from tidewater.operators import versioning as V
 from tidewater.operators.quality import ModelChecks, run_checks
 from tidewater.operators.sinks import publish_view, store_and_reload
@@ -53,7 +53,7 @@ CLAIM_FIELDS = [
 ]
 TYPED_COLUMNS = [c for _, c, _ in CLAIM_FIELDS]
 EXPECTED_KEYS = [k for k, _, _ in CLAIM_FIELDS]
-LINE_SCHEMA = variant_struct({k: None for k in EXPECTED_KEYS})
+LINE_SCHEMA = text_struct({k: None for k in EXPECTED_KEYS})
 
 BRONZE_COLUMNS = ["_path", "converted_at", "json_payload"]
 VERSION_COLUMNS = ["primary_key", "item_key", "item_key_version", "_path", "converted_at",
@@ -96,7 +96,7 @@ def bronze(lines: DataFrame) -> DataFrame:
 def raw_values(line: Column) -> list[Column]:
     """Scalar text of every delivered key (numbers exactly as written)."""
     p = parse_object(line, LINE_SCHEMA)
-    return [scalar_text_as_written(p[key], line, key).alias(f"raw_{col}")
+    return [text_scalar_as_written(p[key], line, key).alias(f"raw_{col}")
             for key, col, _ in CLAIM_FIELDS]
 
 
