@@ -67,9 +67,11 @@ CODE_DIM_COLUMNS = ["primary_key", "claim_code", "revenue_code_procedure_descrip
                     "claim_code_modifier", "claim_code_modifier_2"]
 PROVIDER_DIM_COLUMNS = ["item_key", "service_provider", "service_address_3", "service_address_2"]
 
-# Order of deliveries of one item: batch time (unknown last), file, line text.
-DELIVERY_ORDER = [F.col("converted_at").asc_nulls_last(), F.col("_path").asc(),
-                  F.col("json_payload").asc()]
+
+def delivery_order() -> list[Column]:
+    """Order of deliveries of one item: batch time (unknown last), file, line text."""
+    return [F.col("converted_at").asc_nulls_last(), F.col("_path").asc(),
+            F.col("json_payload").asc()]
 
 
 # ------------------------------------------------------------------------- bronze
@@ -136,7 +138,7 @@ def numbered_deliveries(bronze_rows: DataFrame, amount_scale: int = 0) -> DataFr
     """Distinct deliveries, typed and keyed, with their version range per item."""
     groups = V.collapse_copies(bronze_rows, BRONZE_COLUMNS)
     typed = with_typed_fields(groups, amount_scale).withColumn("item_key", item_key())
-    return V.number_collapsed(typed, "item_key", DELIVERY_ORDER)
+    return V.number_collapsed(typed, "item_key", delivery_order())
 
 
 def versions(bronze_rows: DataFrame, amount_scale: int = 0) -> DataFrame:

@@ -89,7 +89,7 @@ def apply_batch(batch: DataFrame, root: str, epoch: int, buckets: int = DEFAULT_
     touched = staged.select("__bucket", "item_key").distinct()
     stored = read_stored(spark, f"{root}/deliveries", keyed.schema)
     numbered = V.number_collapsed(stored.join(touched, ["__bucket", "item_key"], "left_semi"),
-                                  "item_key", C.DELIVERY_ORDER)
+                                  "item_key", C.delivery_order())
     history = (V.expand_versions(numbered, "item_key_version")
                .withColumn("primary_key", C.primary_key())
                .select(*C.VERSION_COLUMNS, "__bucket"))
