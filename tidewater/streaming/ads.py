@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidewater.operators.merge import in_partitions_of
 from tidewater.operators.sinks import read_stored, read_stored_if_exists, write_partitioned
@@ -86,11 +87,20 @@ def maintain_mart(reports: DataFrame, objects: DataFrame, root: str,
     return query
 
 
+def ledger_schema(spark: SparkSession) -> StructType:
+    """Declared schema of the ledger (the mart columns plus the row state)."""
+    empty = spark.createDataFrame([], REPORT_ROW_SCHEMA)
+    return ads.mart(ads.fact(empty), ads.dim(empty)).withColumn(STATE, F.lit("")).schema
+
+
+def read_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return read_stored(spark, f"{root}/ledger", ledger_schema(spark))
+
+
 def read_mart(spark: SparkSession, root: str) -> DataFrame:
-    ledger = spark.read.parquet(f"{root}/ledger")
-    return ledger.filter(F.col(STATE) == "mart").select(*ads.MART_COLUMNS)
+    return read_ledger(spark, root).filter(F.col(STATE) == "mart").select(*ads.MART_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    ledger = spark.read.parquet(f"{root}/ledger")
-    return ledger.filter(F.col(STATE) == "quarantine").select(*ads.MART_COLUMNS)
+    return (read_ledger(spark, root).filter(F.col(STATE) == "quarantine")
+            .select(*ads.MART_COLUMNS))

@@ -99,6 +99,12 @@ def land_report_stream(responses: DataFrame, root: str, checkpoint: str) -> Stre
     return query
 
 
+SLICE_SCHEMA = ("run_at timestamp_ntz, fetched_at timestamp_ntz, fetch_id bigint, "
+                "report_date date, user_hash string, person_id string, account_id string, "
+                "entity_id string, url string, json_payload string, __tombstone boolean")
+
+
 def read_slices(spark: SparkSession, root: str) -> DataFrame:
-    return (spark.read.parquet(f"{root}/slices").filter(~F.col(TOMBSTONE))
+    schema = spark.createDataFrame([], SLICE_SCHEMA).schema
+    return (read_stored(spark, f"{root}/slices", schema).filter(~F.col(TOMBSTONE))
             .select(*RESTATED_COLUMNS))
