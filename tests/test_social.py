@@ -133,3 +133,36 @@ def test_envelope_round_trip(spark, pages, workdir):
     written = rows.select(*cols).fillna("", subset=E.FIELDS[:-1])
     assert sorted(map(tuple, back.select(*cols).collect()), key=str) == \
         sorted(map(tuple, written.collect()), key=str)
+
+
+def test_content_lookup_fetches_each_url_once(spark, pages):
+    with_content = [r for r in pages.collect()]
+    extra = spark.createDataFrame(
+        [page(60, "creatives", None, body([{**creative(5), "content": {"reference": "urn:li:share:77"}},
+                                           {**creative(6), "content": {"reference": "urn:li:share:77"}},
+                                           {**creative(7), "content": {
+                                               "reference": "urn:li:adInMailContent:88"}}]),
+              run=RUN1),
+         page(61, "adAccounts", None, body([{"id": 500}]), account=None, run=RUN1)], PAGES)
+    all_pages = spark.createDataFrame(with_content, PAGES).unionByName(extra)
+    # A stand-in transport that echoes the URL it was asked for.
+    got = {r.creative_id: r for r in
+           S.lookup_content(all_pages, transport=lambda url: f"content of {url}").collect()}
+    assert got["5"].content_kind == "post" and got["5"].lookup_url.endswith("/posts/urn%3Ali%3Ashare%3A77")
+    assert got["7"].lookup_url.endswith("/adInMailContents/88") and got["7"].fetched
+    assert got["5"].content == got["6"].content
+    assert got["1"].content_urn is None and not got["1"].fetched
+
+
+def test_search_request_table(spark):
+    reports = spark.createDataFrame([("f", "p1", "100", "a", "{}"), ("g", "p1", "100", "b", "{}")],
+                                    "sourcefile string, personid string, accountid string, "
+                                    "adid string, json_payload string")
+    endpoints = spark.createDataFrame(
+        [("search.ads", "search", "ads", "ads", "dims", True, None, None, True),
+         ("search.x", "search", "x", "x", "facts", False, None, None, False),
+         ("li.creatives", "linkedin", "creatives", "creatives", "dims", True, 100, None, True)],
+        "endpoint_key string, platform string, endpoint string, entity string, kind string, "
+        "paged boolean, page_size int, filter_values array<string>, wired boolean")
+    rows = S.search_request_table(reports, reports, endpoints).collect()
+    assert [(r.account_id, r.endpoint_key, r.folder) for r in rows] == [("100", "search.ads", "dims/ads")]

@@ -569,3 +569,104 @@ def read_envelopes_job(spark, data_dir):
     out = new_run_dir(spark, "li-landing")
     E.land_run(extract_run(pages, run), out, cleared_slices(pages, run))
     return E.read_envelopes(spark, out)
+
+
+# ---------------------------------------------------------- other platforms
+
+SEARCH_PLATFORM = "search"
+
+
+def search_request_table(reports: DataFrame, objects: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """Per-account extraction requests of the search-ads platform.
+
+    Accounts are those seen in the landed report and object rows (with the
+    person whose connection reaches them); each is crossed with every wired
+    search endpoint, giving the request and its landing folder.  The
+    endpoint catalogue is a few fixed rows and is broadcast.
+    """
+    accounts = (reports.select("personid", "accountid")
+                .unionByName(objects.select("personid", "accountid")).distinct()
+                .withColumn("platform", F.lit(SEARCH_PLATFORM)))
+    wired = endpoints.filter((F.col("platform") == SEARCH_PLATFORM) & F.col("wired")).select(
+        "platform", "endpoint_key", "endpoint", "entity", "kind")
+    return accounts.join(F.broadcast(wired), "platform").select(
+        F.col("personid").alias("person_id"), F.col("accountid").alias("account_id"),
+        "endpoint_key", "endpoint", "entity", "kind",
+        F.concat_ws("/", "kind", "entity").alias("folder"))
+
+
+def search_request_table_job(spark, data_dir):
+    return search_request_table(read_table(spark, data_dir, "ad_reports"),
+                                read_table(spark, data_dir, "ad_objects"),
+                                read_table(spark, data_dir, "api_endpoints"))
+
+
+# ----------------------------------------------------------- content lookup
+
+POST_ENDPOINT = "posts"
+MESSAGE_ENDPOINT = "adInMailContents"
+CONTENT_SCHEMA = variant_struct({"content": {"reference": None}})
+
+
+def content_requests(creatives: DataFrame, api_base: Column) -> DataFrame:
+    """Content lookups for creative envelope rows.
+
+    A post is fetched by its percent-encoded URN; a sponsored message by the
+    last segment of its URN.  Markers carry no content reference.
+    """
+    urn = scalar_text(F.from_json("json_payload", CONTENT_SCHEMA)["content"]["reference"])
+    is_message = urn.contains("adInMailContent")
+    encoded = F.replace(F.url_encode(urn), F.lit("+"), F.lit("%20"))
+    url = F.when(is_message, F.concat(api_base, F.lit(f"/{MESSAGE_ENDPOINT}/"),
+                                      last_segment(urn, ":"))) \
+        .otherwise(F.concat(api_base, F.lit(f"/{POST_ENDPOINT}/"), encoded))
+    return creatives.select(
+        "run_at", "account_id", "creative_id", "entity_id", urn.alias("content_urn"),
+        F.when(urn.isNotNull(), F.when(is_message, "message").otherwise("post"))
+        .alias("content_kind"),
+        F.when(urn.isNotNull(), url).alias("lookup_url"))
+
+
+def fetch_content(requests: DataFrame, transport) -> DataFrame:
+    """Fetch every distinct lookup URL once with ``transport(url) -> text``.
+
+    Requests are de-duplicated first, so each URL is fetched once however
+    many creatives share it; fetching runs on executors in Arrow batches.
+    """
+    import pandas as pd
+
+    def fetch(batches):
+        for pdf in batches:
+            yield pd.DataFrame({"lookup_url": pdf["lookup_url"],
+                                "content": [transport(u) for u in pdf["lookup_url"]]})
+
+    urls = requests.select("lookup_url").filter(F.col("lookup_url").isNotNull()).distinct()
+    return urls.mapInPandas(fetch, "lookup_url string, content string")
+
+
+def lookup_content(pages: DataFrame, transport=None) -> DataFrame:
+    """Creative rows with the content behind their content URN.
+
+    Answers already recorded in ``pages`` (content endpoints) are used first;
+    with a ``transport`` the remaining URLs are fetched.
+    """
+    creatives = entity_envelopes(pages, "creatives").filter(F.col("creative_id").isNotNull())
+    base = (pages.filter(F.col("endpoint") == ACCOUNT_ENDPOINT)
+            .groupBy("run_at").agg(F.min(F.regexp_extract("url", r"^(.*)/adAccounts", 1))
+                                   .alias("api_base")))
+    requests = content_requests(creatives.join(base, "run_at", "left"), F.col("api_base"))
+    recorded = (classify(pages.filter(F.col("endpoint").isin(POST_ENDPOINT, MESSAGE_ENDPOINT)))
+                .filter(~F.col("is_error"))
+                .select(F.col("url").alias("lookup_url"), F.col("body").alias("content"))
+                .dropDuplicates(["lookup_url"]))
+    answers = recorded
+    if transport is not None:
+        missing = requests.join(recorded, "lookup_url", "left_anti")
+        answers = recorded.unionByName(fetch_content(missing, transport))
+    return requests.join(answers, "lookup_url", "left").select(
+        "run_at", "account_id", "creative_id", "entity_id", "content_urn", "content_kind",
+        "lookup_url", "content", F.col("content").isNotNull().alias("fetched"))
+
+
+def lookup_content_job(spark, data_dir):
+    return lookup_content(_pages(spark, data_dir))
