@@ -1,0 +1,21 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_before_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before expensive per-row work.
+
+    A landed table written as one large row group scans as a single task, so
+    per-row parsing would run on one core.  When the scan yields fewer splits
+    than the session's default parallelism, rows are dealt round-robin over
+    that many partitions first.  A large input (many files and row groups)
+    already has more splits than cores and is left untouched, so no shuffle
+    is added where the scan itself is parallel.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -19,6 +19,7 @@ from tidewater.functions import (json_text, last_segment, md5_concat, parse_obje
                                  strict_cast, variant_struct)
 from tidewater.functions.json import text_scalar, text_struct
 from tidewater.operators.merge import merge_into
+from tidewater.operators.partitioning import spread_before_parsing
 from tidewater.operators.quality import ModelChecks, constant_check, numeric_type_failures, run_checks
 from tidewater.operators.sinks import read_stored, store_and_reload
 from tidewater.operators.versioning import latest_per_key
@@ -103,7 +104,7 @@ def fact(reports: DataFrame) -> DataFrame:
     ``interactioneventtypes`` is the compact JSON text of its list.
     """
     p = parse_object(F.col("json_payload"), REPORT_SCHEMA)
-    rows = without_no_data(reports).select(
+    rows = spread_before_parsing(without_no_data(reports)).select(
         "sourcefile", "personid", "accountid", "adid", p.alias("p"))
     grouped = rows.select(
         "sourcefile", "personid", "accountid",
@@ -168,15 +169,18 @@ def dim_latest(objects: DataFrame) -> DataFrame:
     mentions "no data" are kept.  The snapshot day is the fourth
     ``:``-field from the end of the landed file name.
     """
-    attrs = object_attributes(objects).filter(
-        F.col("is_object") & (F.col("adid") != "")
-        & (F.col("msg").isNull() | (F.col("msg") != NO_DATA_TEXT)))
+    attrs = object_attributes(objects)
+    usable = (F.col("is_object") & (F.col("adid") != "")
+              & (F.col("msg").isNull() | (F.col("msg") != NO_DATA_TEXT)))
     day = F.try_to_date(F.element_at(F.split(last_segment(F.col("sourcefile"), "/"), ":"), -4),
                         "yyyy-MM-dd")
-    ranked = attrs.withColumn("snapshot_day", day)
-    latest = latest_per_key(ranked, ["adid"], [F.col("snapshot_day").desc_nulls_last(),
+    ranked = attrs.withColumn("snapshot_day", day).withColumn("__usable", F.coalesce(usable, F.lit(False)))
+    # Usable rows rank first and the filter runs after the window, so it is
+    # not pushed below the parse (which would parse every payload twice).
+    latest = latest_per_key(ranked, ["adid"], [F.col("__usable").desc(),
+                                              F.col("snapshot_day").desc_nulls_last(),
                                               F.col("sourcefile").desc(),
-                                              F.col("json_payload").desc()])
+                                              F.col("json_payload").desc()]).filter("__usable")
     return latest.select("adid", "accountid", "snapshot_day", "status", "type", "finalurls",
                          "approvalstatus")
 

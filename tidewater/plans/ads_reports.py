@@ -26,13 +26,16 @@ def fact_once_per_key(fact_rows: DataFrame) -> DataFrame:
 
     Rows sharing a non-NULL ``pkey`` (the same day, ad, device and network
     landed in several files) keep only the row of the smallest source file;
-    rows with a NULL ``pkey`` all stay.
+    rows with a NULL ``pkey`` all stay: each forms its own group through its
+    grouping columns, which are unique per fact row.  Expressing this as one
+    top-1 window, rather than a filter on ``pkey``, keeps the optimizer from
+    copying the payload parsing into a pushed-down filter.
     """
-    keyed = fact_rows.filter(F.col("pkey").isNotNull())
+    group = F.when(F.col("pkey").isNull(), F.struct(*ads.FACT_KEYS))
     order = [F.col("sourcefile").asc()] + [F.col(c).asc_nulls_first() for c in ads.FACT_KEYS
                                            if c != "sourcefile"]
-    first = latest_per_key(keyed, ["pkey"], order)
-    return first.unionByName(fact_rows.filter(F.col("pkey").isNull()))
+    return latest_per_key(fact_rows.withColumn("__null_key_row", group),
+                          ["pkey", "__null_key_row"], order).drop("__null_key_row")
 
 
 def campaign_daily(fact_rows: DataFrame) -> DataFrame:

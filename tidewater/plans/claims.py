@@ -95,10 +95,13 @@ def bronze(lines: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------------- parsing
 
-def raw_values(line: Column) -> list[Column]:
-    """Scalar text of every delivered key (numbers exactly as written)."""
-    p = parse_object(line, LINE_SCHEMA)
-    return [text_scalar_as_written(p[key], line, key).alias(f"raw_{col}")
+def raw_values(parsed: Column, line: Column) -> list[Column]:
+    """Scalar text of every delivered key (numbers exactly as written).
+
+    ``parsed`` must be a column holding the line parsed with ``LINE_SCHEMA``
+    (not the parsing expression itself), so the line is parsed once.
+    """
+    return [text_scalar_as_written(parsed[key], line, key).alias(f"raw_{col}")
             for key, col, _ in CLAIM_FIELDS]
 
 
@@ -114,7 +117,8 @@ def typed_value(raw: Column, kind: str, amount_scale: int = 0) -> Column:
 
 def with_typed_fields(df: DataFrame, amount_scale: int = 0, keep_raw: bool = False) -> DataFrame:
     """Add the twenty typed columns parsed from ``json_payload``."""
-    parsed = df.select("*", *raw_values(F.col("json_payload")))
+    with_struct = df.select("*", parse_object(F.col("json_payload"), LINE_SCHEMA).alias("__line"))
+    parsed = with_struct.select("*", *raw_values(F.col("__line"), F.col("json_payload")))
     typed = [typed_value(F.col(f"raw_{col}"), kind, amount_scale).alias(col)
              for _, col, kind in CLAIM_FIELDS]
     raw_cols = [f"raw_{c}" for c in TYPED_COLUMNS] if keep_raw else []
