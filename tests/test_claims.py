@@ -160,3 +160,15 @@ def test_incremental_fact_equals_rebuild(spark, lines, workdir):
     R.merge_batch_into_fact(spark, first_batch, workdir)  # merging a batch again
     again = spark.read.parquet(f"{workdir}/fact").select(*C.FACT_ITEM_COLUMNS)
     assert again.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(again).count() == 0
+
+
+def test_column_profile_against_brute_force(spark, lines):
+    hist = C.versions(C.bronze(lines))
+    data = [r.asDict() for r in hist.collect()]
+    prof = {r.column_name: r for r in Q.column_profile(hist).collect()}
+    assert set(prof) == set(C.TYPED_COLUMNS)
+    for col in C.TYPED_COLUMNS:
+        values = [d[col] for d in data]
+        assert prof[col].rows == len(values)
+        assert prof[col].nulls == sum(v is None for v in values)
+        assert prof[col].approx_distinct == len({v for v in values if v is not None})

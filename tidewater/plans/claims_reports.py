@@ -15,11 +15,6 @@ from tidewater.sources.tables import read_table
 PARSED_FIELDS = ["claimant_id", "claim_item_id", "received_date", "charge_amount",
                  "allowed_amount", "units"]
 
-# Relative standard deviation of the distinct-count sketch; three standard
-# deviations stay well inside a 5% error.
-PROFILE_RSD = 0.01
-
-
 def provider_monthly(current_rows: DataFrame) -> DataFrame:
     """Monthly charged and allowed totals per provider over current items."""
     monthly = current_rows.select(
@@ -143,17 +138,25 @@ def late_batches(lines: DataFrame) -> DataFrame:
 
 
 def column_profile(version_rows: DataFrame) -> DataFrame:
-    """Rows, NULLs and approximate distinct values of every typed column."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for c in C.TYPED_COLUMNS:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n_{c}"))
-        aggs.append(F.approx_count_distinct(c, PROFILE_RSD).alias(f"d_{c}"))
-    wide = version_rows.agg(*aggs)
-    stack = ", ".join(f"'{c}', __rows, `n_{c}`, `d_{c}`" for c in C.TYPED_COLUMNS)
-    return wide.selectExpr(
-        f"stack({len(C.TYPED_COLUMNS)}, {stack}) as (column_name, rows, nulls, approx_distinct)"
-    ).select("column_name", F.col("rows").cast("bigint"), F.col("nulls").cast("bigint"),
-             F.col("approx_distinct").cast("bigint"))
+    """Rows, NULLs and distinct values of every typed column.
+
+    Row and NULL counts come from one aggregate.  Distinct values are
+    counted over stacked ``(column, value)`` pairs: duplicates are removed
+    map-side before the shuffle, so the shuffle carries at most the distinct
+    values of each partition, and the count is exact (a sketch would be off
+    by one on small columns, a large relative error there).
+    """
+    counts = version_rows.agg(F.count(F.lit(1)).alias("rows"), *[
+        F.count_if(F.col(c).isNull()).alias(f"n_{c}") for c in C.TYPED_COLUMNS])
+    stack = ", ".join(f"'{c}', `n_{c}`" for c in C.TYPED_COLUMNS)
+    nulls = counts.selectExpr("rows", f"stack({len(C.TYPED_COLUMNS)}, {stack}) as (column_name, nulls)")
+    pairs = version_rows.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+        for c in C.TYPED_COLUMNS])).alias("p")).select("p.*").filter(F.col("value").isNotNull())
+    distinct = pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("approx_distinct"))
+    return nulls.join(distinct, "column_name", "left").select(
+        "column_name", F.col("rows").cast("bigint"), F.col("nulls").cast("bigint"),
+        F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("bigint").alias("approx_distinct"))
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
