@@ -15,7 +15,11 @@ def spread_before_parsing(df: DataFrame) -> DataFrame:
     already has more splits than cores and is left untouched, so no shuffle
     is added where the scan itself is parallel.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
+        return df
+    if splits < target:
         return df.repartition(target)
     return df
