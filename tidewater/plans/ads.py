@@ -23,7 +23,7 @@ from tidewater.operators.partitioning import spread_before_parsing
 from tidewater.operators.quality import ModelChecks, constant_check, numeric_type_failures, run_checks
 from tidewater.operators.sinks import read_stored, store_and_reload
 from tidewater.operators.versioning import latest_per_key
-from tidewater.session import new_run_dir
+from tidewater.session import cut_lineage, new_run_dir
 from tidewater.sources.tables import read_table
 
 # Text that marks a landed "nothing for this day" payload; any payload
@@ -334,20 +334,23 @@ def mart_latest_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sums_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-model test; the fact is materialised once and read twice."""
     reports, objects = _inputs(spark, data_dir)
-    f = fact(reports)
+    f = cut_lineage(fact(reports))
     return sums_match_test(mart(f, dim(objects)), f)
 
 
 def totals_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
     reports, objects = _inputs(spark, data_dir)
-    f = fact(reports)
+    f = cut_lineage(fact(reports))
     return totals_match_test(mart(f, dim(objects)), f)
 
 
 def checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All declared ads checks; dimension and fact are materialised once and
+    shared by the checks, the mart and the cross-model test."""
     reports, objects = _inputs(spark, data_dir)
-    d, f = dim(objects), fact(reports)
+    d, f = cut_lineage(dim(objects)), cut_lineage(fact(reports))
     return checks(spark, d, f, mart(f, d))
 
 
