@@ -505,6 +505,10 @@ def extract_creative_report_job(spark, data_dir):
     responses = report_responses(pages)
     out = new_run_dir(spark, "li-report")
     land_report_slices(responses, out)
+    (responses.filter(F.col("is_error"))
+     .select("fetch_id", "run_at", "account_id", "report_date", "url",
+             F.col("error_reason").alias("reason"), F.col("error_detail").alias("detail"))
+     .write.mode("overwrite").parquet(f"{out}/_quarantine"))
     return report_envelopes(responses)
 
 
