@@ -166,3 +166,15 @@ def test_search_request_table(spark):
         "paged boolean, page_size int, filter_values array<string>, wired boolean")
     rows = S.search_request_table(reports, reports, endpoints).collect()
     assert [(r.account_id, r.endpoint_key, r.folder) for r in rows] == [("100", "search.ads", "dims/ads")]
+
+
+def test_extract_run_skips_unwired_endpoints(spark, pages):
+    catalogue = spark.createDataFrame(
+        [("li.accounts", "linkedin", "adAccounts", "accounts", "dims", True, 100, None, True),
+         ("li.creatives", "linkedin", "creatives", "creatives", "dims", True, 100, None, False),
+         ("li.campaigns", "linkedin", "adCampaigns", "campaigns", "dims", True, 100, None, True)],
+        "endpoint_key string, platform string, endpoint string, entity string, kind string, "
+        "paged boolean, page_size int, filter_values array<string>, wired boolean")
+    folders = {r.folder for r in S.extract_run(pages, RUN2, catalogue).select("folder").distinct()
+               .collect()}
+    assert folders == {"dims/accounts", "dims/campaigns"}

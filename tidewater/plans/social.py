@@ -432,24 +432,37 @@ def latest_run(pages: DataFrame):
     return pages.agg(F.max("run_at")).first()[0]
 
 
-def extract_run(pages: DataFrame, run_at: dt.datetime | None = None) -> DataFrame:
+def wired_endpoints(endpoints: DataFrame) -> set[str]:
+    """Names of the wired endpoints of the platform in the endpoint catalogue
+    (a fixed list of a few rows, read once)."""
+    rows = endpoints.filter((F.col("platform") == PLATFORM) & F.col("wired")).select("endpoint")
+    return {r[0] for r in rows.collect()}
+
+
+def extract_run(pages: DataFrame, run_at: dt.datetime | None = None,
+                endpoints: DataFrame | None = None) -> DataFrame:
     """All envelopes of one run, by landing folder.
 
-    Per-account endpoints only count for accounts the run discovered.
+    Per-account endpoints only count for accounts the run discovered; with an
+    endpoint catalogue, only its wired endpoints are extracted.
     """
+    wired = wired_endpoints(endpoints) if endpoints is not None else None
     run = run_at if run_at is not None else latest_run(pages)
     in_run = pages.filter(F.col("run_at") == F.lit(run))
     accounts = discovered_accounts(in_run).select("run_at", "account_id").distinct()
     parts = []
     for endpoint, (_, folder) in PAGED_ENDPOINTS.items():
+        if wired is not None and endpoint not in wired:
+            continue
         env = entity_envelopes(in_run, endpoint).select(*ENVELOPE_COLUMNS)
         if endpoint != ACCOUNT_ENDPOINT:
             env = env.join(accounts, ["run_at", "account_id"], "left_semi")
         parts.append(env.select(F.lit(folder).alias("folder"),
                                 F.lit(None).cast("date").alias("report_date"), *ENVELOPE_COLUMNS))
-    report = creative_report(in_run).join(accounts, ["run_at", "account_id"], "left_semi")
-    parts.append(report.select(F.lit(REPORT_FOLDER).alias("folder"), "report_date",
-                               *ENVELOPE_COLUMNS))
+    if wired is None or REPORT_ENDPOINT in wired:
+        report = creative_report(in_run).join(accounts, ["run_at", "account_id"], "left_semi")
+        parts.append(report.select(F.lit(REPORT_FOLDER).alias("folder"), "report_date",
+                                   *ENVELOPE_COLUMNS))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -558,7 +571,7 @@ def extract_run_job(spark, data_dir):
     """The newest run: envelopes landed by folder, failures quarantined."""
     pages = _pages(spark, data_dir)
     run = latest_run(pages)
-    rows = extract_run(pages, run)
+    rows = extract_run(pages, run, read_table(spark, data_dir, "api_endpoints"))
     out = new_run_dir(spark, "li-run")
     E.land_run(rows, out, cleared_slices(pages, run))
     extract_errors(pages.filter(F.col("run_at") == F.lit(run))).write.mode(
@@ -571,7 +584,8 @@ def read_envelopes_job(spark, data_dir):
     pages = _pages(spark, data_dir)
     run = latest_run(pages)
     out = new_run_dir(spark, "li-landing")
-    E.land_run(extract_run(pages, run), out, cleared_slices(pages, run))
+    E.land_run(extract_run(pages, run, read_table(spark, data_dir, "api_endpoints")), out,
+               cleared_slices(pages, run))
     return E.read_envelopes(spark, out)
 
 
