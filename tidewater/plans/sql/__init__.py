@@ -14,4 +14,5 @@ def statement(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-NAMES = ("ads_campaign_daily", "ads_device_network_mix", "ads_fact", "ads_missing_report_days", "claims_versions")
+NAMES = ("ads_campaign_daily", "ads_device_network_mix", "ads_fact", "ads_missing_report_days", "ads_unmatched_facts",
+         "claims_versions")
