@@ -6,10 +6,12 @@ words in a row, weighted by how often the text has them (TF) and how few texts d
 places agree with the chance of the weighted Jaccard similarity.  Texts meet in
 bands of the signature; whoever meets is compared by the similarity itself.
 
-In a band one text is the hub, and the others are compared with it, so that a
-crowd costs no more than its size.  After ``HUB_ROUNDS`` rounds of linking and
-merging, texts of a band that still are in different groups are compared in
-pairs, so that no link between groups is lost.
+In a band the text with the least wording of its own is the hub, and the others
+are compared with it, so that a crowd costs no more than its size.  After
+``HUB_ROUNDS`` rounds of linking and merging, texts of a band that still are in
+different groups are compared in pairs, so that no link between groups is lost.
+Shingles that no other text has bound the similarity of a pair from above; pairs
+whose bound is too low are never made.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
@@ -132,7 +134,7 @@ class Sampler:
         return bands.view(np.int64)
 
 
-def _shingled(texts: DataFrame) -> DataFrame:
+def _shingled(documents: DataFrame) -> DataFrame:
     """``doc_id, shingles, passage``: packed hashes, and the least one, which most near copies share."""
     @F.pandas_udf("shingles binary, passage long")
     def pack(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -142,47 +144,50 @@ def _shingled(texts: DataFrame) -> DataFrame:
             yield pd.DataFrame({"shingles": [own.tobytes() for own in found],
                                 "passage": [int(own[0]) if len(own) else None for own in found]})
 
+    texts = documents.select("doc_id", "text").dropna()
     return texts.select("doc_id", pack("text").alias("own")).select("doc_id", "own.*").filter("passage IS NOT NULL")
 
 
 def learn_weights(shingled: DataFrame) -> Weights:
-    """Weights by how many texts have a shingle, near copies counted once.
+    """Weights by how many passages come with a shingle, so that near copies count once.
 
-    A shingle that a share of all texts has is as frequent in at least one block
-    of them.  So blocks name their frequent shingles, and only those are counted
-    in all texts.  Their number depends on the length of texts, not on how many
-    there are.
+    A shingle that a share of all texts has is about as frequent in at least one
+    block of them.  So blocks name the shingles that half that share of their texts
+    have, and only those are counted in all texts.  Their number depends on the
+    length of texts, not on how many there are.
     """
     spark = shingled.sparkSession
-    chosen = shingled.groupBy("passage").agg(F.min("doc_id").alias("doc_id"))
-    total = chosen.count()
-    texts = shingled.join(chosen.select("doc_id"), "doc_id", "left_semi").select("shingles")
+    total = shingled.select("passage").distinct().count()
+    texts = shingled.select("shingles", "passage")
 
     def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block: list[np.ndarray] = []
+        block: dict[int, np.ndarray] = {}
+        size = 0
         for batch in [*batches, None]:
             if batch is not None:
-                block += [np.unique(np.frombuffer(own, dtype=np.uint32)) for own in batch["shingles"]]
-            if block and (batch is None or sum(map(len, block)) >= BLOCK_SHINGLES):
-                keys, counts = np.unique(np.concatenate(block), return_counts=True)
-                yield pd.DataFrame({"shingle": keys[(counts > 1) & (counts >= FREQUENT * len(block))].astype(np.int64)})
-                block = []
+                for own, passage in zip(batch["shingles"], batch["passage"]):
+                    if passage not in block:
+                        block[passage] = np.unique(np.frombuffer(own, dtype=np.uint32))
+                        size += len(block[passage])
+            if block and (batch is None or size >= BLOCK_SHINGLES):
+                keys, counts = np.unique(np.concatenate([*block.values()]), return_counts=True)
+                yield pd.DataFrame({"shingle": keys[(counts > 1) & (counts >= FREQUENT / 2 * len(block))].astype(np.int64)})
+                block, size = {}, 0
 
     named = texts.mapInPandas(frequent, "shingle long").distinct().toArrow().to_pandas()["shingle"].to_numpy()
     index = spark.sparkContext.broadcast(IntegerIndex(named))
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n = np.zeros(len(index.value.keys), dtype=np.int64)
+    def having(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for own in batch["shingles"]:
-                place = index.value.find(np.unique(np.frombuffer(own, dtype=np.uint32)).astype(np.int64))
-                n[place[place >= 0]] += 1
-        found = np.flatnonzero(n)
-        yield pd.DataFrame({"shingle": index.value.keys[found], "n": n[found]})
+            places = [index.value.find(np.unique(np.frombuffer(own, dtype=np.uint32)).astype(np.int64))
+                      for own in batch["shingles"]]
+            rows = pd.DataFrame({"place": np.concatenate(places), "passage": np.repeat(batch["passage"], [*map(len, places)])})
+            yield rows[rows["place"] >= 0].drop_duplicates()
 
-    counts = (texts.mapInPandas(counted, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    counts = (texts.mapInPandas(having, "place long, passage long").distinct()
+              .groupBy("place").agg(F.count(F.lit(1)).alias("n"))
               .filter(F.col("n") > FREQUENT * total).toArrow().to_pandas())
-    return Weights(counts["shingle"].to_numpy(), counts["n"].to_numpy() / max(total, 1))
+    return Weights(named[counts["place"]], counts["n"].to_numpy() / max(total, 1))
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
@@ -204,6 +209,31 @@ def _linked(pairs: DataFrame, shingled: DataFrame, weights) -> DataFrame:
             .filter(similar("of_a", "of_b")).select("a", "b"))
 
 
+def _own_wording(candidates: DataFrame, weights) -> DataFrame:
+    """``doc_id, weight, own``: a text's whole weight, and that of shingles no other text has.
+
+    ``own`` counts shingles, without the frequent ones, so that each weighs 1 or more.
+    """
+    @F.pandas_udf("weight double, found array<int>")
+    def weigh(batch: pd.Series) -> pd.DataFrame:
+        sets = [np.unique(np.frombuffer(own, dtype=np.uint32), return_counts=True) for own in batch]
+        return pd.DataFrame({"weight": [weights.value.of(*own).sum() for own in sets],
+                             "found": [found[weights.value.of(found, 1) == 1].view(np.int32) for found, _ in sets]})
+
+    weighed = candidates.select("doc_id", weigh("shingles").alias("of")).select("doc_id", "of.*")
+    lonely = (weighed.select("doc_id", F.explode("found").alias("shingle"))
+              .groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"))
+              .filter("n = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("own")))
+    return weighed.select("doc_id", "weight").join(lonely, "doc_id", "left").select(
+        "doc_id", "weight", F.coalesce("own", F.lit(0)).cast("double").alias("own"))
+
+
+def _most_similar() -> Column:
+    """The highest similarity that texts ``x`` and ``y`` may have, given their own wording."""
+    shared = F.least(F.col("x.weight") - F.col("x.own"), F.col("y.weight") - F.col("y.own"))
+    return shared / (shared + F.col("x.own") + F.col("y.own")) + 1e-9
+
+
 def _pairs(rows: DataFrame) -> DataFrame:
     return rows.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
@@ -223,9 +253,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     key = ["_same0", "_same1", "_same2"]
     texts = rows.filter("_words AND doc_id IS NOT NULL").groupBy(*key).agg(F.min("doc_id").alias("text_id"))
     texts = _stored(texts, "distinct-texts")
-    once = documents.select("doc_id", "text").dropna().join(
-        texts.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    shingled = _stored(_shingled(once), "shingles")
+    shingled = _stored(_shingled(documents), "shingles")
     weights = spark.sparkContext.broadcast(learn_weights(shingled))
 
     @F.pandas_udf("array<long>")
@@ -235,27 +263,30 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             sets = [np.unique(np.frombuffer(own, dtype=np.uint32), return_counts=True) for own in batch]
             yield pd.Series([sampler.bands(found, weights.value.of(found, counts)) for found, counts in sets], dtype=object)
 
-    placed = _stored(shingled.select("doc_id", F.explode(bands("shingles")).alias("band")), "bands")
+    signed = shingled.select("doc_id", bands("shingles").alias("bands")).join(
+        texts.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    placed = _stored(signed.select("doc_id", F.explode("bands").alias("band")), "bands")
     shared = placed.groupBy("band").count().filter("count > 1").select("band")
     meeting = cut_lineage(placed.join(shared, "band"))
-    candidates = _stored(shingled.join(meeting.select("doc_id").distinct(), "doc_id", "left_semi"), "candidates")
+    candidates = _stored(shingled.join(meeting.select("doc_id").distinct(), "doc_id", "left_semi")
+                         .dropDuplicates(["doc_id"]), "candidates")
+    meeting = _stored(meeting.join(_own_wording(candidates, weights), "doc_id"), "meeting")
 
     links = None
     groups = cut_lineage(meeting.select("doc_id", F.col("doc_id").alias("group")).distinct())
     for turn in range(HUB_ROUNDS + 1):
         grouped = meeting.join(groups, "doc_id")
         if turn < HUB_ROUNDS:
-            # First one hub for all bands of a crowd, then hubs that differ by band.
-            order = F.xxhash64("doc_id", F.lit(turn)) if turn == 0 else F.xxhash64("doc_id", "band", F.lit(turn))
-            hubs = grouped.groupBy("band").agg(F.min(F.struct(order, "doc_id", "group")).alias("hub"))
-            found = (grouped.join(hubs, "band").filter(F.col("group") != F.col("hub.group"))
-                     .select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")))
+            order = F.col("own") / F.col("weight") if turn == 0 else F.xxhash64("doc_id", "band", F.lit(turn))
+            others = grouped.groupBy("band").agg(F.min(F.struct(order, *grouped.columns)).alias("hub")).select("band", "hub.*")
         else:
-            apart = (grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-                     .filter("low < high").select("band"))
-            left = grouped.join(apart, "band").select("band", F.col("doc_id").alias("a"), F.col("group").alias("group_a"))
-            right = left.toDF("band", "b", "group_b")
-            found = left.join(right, "band").filter("group_a < group_b").select("a", "b")
+            others = grouped
+        apart = (grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+                 .filter("low < high").select("band"))
+        found = (grouped.join(apart, "band").alias("x").join(others.alias("y"), "band")
+                 .filter("x.group < y.group" if turn == HUB_ROUNDS else "x.group <> y.group")
+                 .filter(_most_similar() >= SIMILARITY)
+                 .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
         new = _linked(_pairs(found), candidates, weights)
         links = cut_lineage(new if links is None else links.union(new))
         merged = components(links).select(F.col("id").alias("doc_id"), "component")
