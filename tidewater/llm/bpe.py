@@ -31,7 +31,7 @@ from tidewater.sources.tables import read_table
 #: Texts of this many characters together are cut into words and encoded at once.
 SLICE_CHARS = 2_000_000
 #: Words that a task remembers; beyond that it starts anew.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 300_000
 #: The rank of pairs that never merge.
 NEVER = np.iinfo(np.int64).max
 #: Longer words are not remembered.

@@ -21,12 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
 from tidewater.llm.lookup import IntegerIndex
+from tidewater.llm.words import word_hashes
 from tidewater.session import cut_lineage, new_run_dir
 from tidewater.sources.tables import read_table
 
@@ -43,24 +43,12 @@ BLOCK_SHINGLES = 4_000_000
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _WordHashes(dict):
-    """Hashes of words, kept for those met before."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
-
-
-def shingles(text: str, hashes: dict[str, int] | None = None) -> np.ndarray:
+def shingles(text: str) -> np.ndarray:
     """32-bit hashes of every five words in a row, sorted, repeats included.
 
     Case and white space do not count.  A shorter text is one shingle.
     """
-    words = text.lower().split()
-    known = _WordHashes() if hashes is None else hashes
-    codes = np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
+    codes = word_hashes(text)
     width = min(SHINGLE_WORDS, len(codes))
     out = np.zeros(max(0, len(codes) - width + 1) if width else 0, dtype=np.uint64)
     for i in range(width):
@@ -138,9 +126,8 @@ def _shingled(documents: DataFrame) -> DataFrame:
     """``doc_id, shingles, passage``: packed hashes, and the least one, which most near copies share."""
     @F.pandas_udf("shingles binary, passage long")
     def pack(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hashes = _WordHashes()
         for batch in batches:
-            found = [shingles(text, hashes) for text in batch]
+            found = [shingles(text) for text in batch]
             yield pd.DataFrame({"shingles": [own.tobytes() for own in found],
                                 "passage": [int(own[0]) if len(own) else None for own in found]})
 

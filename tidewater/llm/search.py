@@ -11,16 +11,15 @@ Queries are answered in blocks of bounded size, each against the whole index.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.lookup import IntegerIndex
+from tidewater.llm.words import SIGNS, word_hashes
 from tidewater.session import cut_lineage, new_run_dir
 from tidewater.sources.tables import read_table
 
@@ -31,21 +30,10 @@ BLOCK_DOCUMENTS = 16
 #: Queries that are answered together.
 QUERY_BLOCK = 4096
 
-_WORDS = re.compile(r"\w+")
 
-
-class _WordHashes(dict):
-    def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word) >> 1
-        return value
-
-
-def words(text: str | None, hashes: dict[str, int]) -> np.ndarray:
-    """Hashes of the words of a text, in lower case."""
-    found = _WORDS.findall(text.lower()) if text else []
-    return np.fromiter(map(hashes.__getitem__, found), dtype=np.int64, count=len(found))
+def words(text: str | None) -> np.ndarray:
+    """Hashes of the words of a text: letters and digits in a row, in lower case."""
+    return (word_hashes(text or "", SIGNS) >> np.uint64(1)).astype(np.int64)
 
 
 def _shard(ids: list[int], texts: list[np.ndarray]) -> dict[str, bytes]:
@@ -72,11 +60,11 @@ _TYPES = {"ids": np.int64, "lengths": np.int32, "terms": np.int64, "starts": np.
 def build_index(documents: DataFrame) -> DataFrame:
     """The shards of ``documents`` (doc_id, text), stored in the shared folder, one row each."""
     def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, ids, texts, size = _WordHashes(), [], [], 0
+        ids, texts, size = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids.append(doc_id)
-                texts.append(words(text, hashes))
+                texts.append(words(text))
                 size += len(texts[-1])
                 if len(ids) >= SHARD_DOCUMENTS or size >= SHARD_WORDS:
                     yield pd.DataFrame([_shard(ids, texts)])
@@ -185,9 +173,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     @F.pandas_udf("array<long>")
     def distinct_words(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        hashes = _WordHashes()
         for texts in batches:
-            yield pd.Series([np.unique(words(text, hashes)) for text in texts], dtype=object)
+            yield pd.Series([np.unique(words(text)) for text in texts], dtype=object)
 
     asked = cut_lineage(queries.filter("query_id IS NOT NULL").groupBy("query_id").agg(F.min("text").alias("text"))
                         .select("query_id", distinct_words("text").alias("words")).filter(F.size("words") > 0))

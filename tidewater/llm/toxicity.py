@@ -40,7 +40,7 @@ LOOKALIKES = {
 #: letter, and for reading a repeated letter as one.
 LOOKALIKE_BITS, LOST_LETTER_BITS, DROPPED_BITS, REPEAT_BITS = 1.0, 14.0, 4.0, 0.5
 #: Words that a task remembers; beyond that it starts anew.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 300_000
 
 _LETTERS = 28  # border of a word, a-z, any other letter
 _SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+(€£¡])(?:[ .*_-]{1,2}(?:[^\W_]|[@$!|+(€£¡])){3,}(?!\S)")
