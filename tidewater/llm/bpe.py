@@ -23,9 +23,10 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.batches import small_batches
 from tidewater.sources.tables import read_table
 
 #: Texts of this many characters together are cut into words and encoded at once.
@@ -283,37 +284,24 @@ def _shared(spark: SparkSession, vocabulary: str) -> str:
     return os.path.basename(vocabulary)
 
 
-def encode(spark: SparkSession, text: Column | str, vocabulary: str) -> Column:
-    """Token ids of a text column, as ``array<int>``."""
-    name = _shared(spark, vocabulary)
-
-    @F.pandas_udf("array<int>")
-    def token_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(SparkFiles.get(name))
-        for texts in batches:
-            yield pd.Series([*encoder.encode(texts)], dtype=object)
-
-    return token_ids(text)
-
+def tokenized(documents: DataFrame, vocabulary: str) -> DataFrame:
+    """``documents`` with ``token_ids`` and ``decoded``, the text that the ids decode to.
 
-def decode(spark: SparkSession, ids: Column | str, vocabulary: str) -> Column:
-    """Text of a column of token ids."""
+    They replace columns of these names.  Null and empty texts have no ids.
+    """
+    spark = documents.sparkSession
+    small_batches(spark)
     name = _shared(spark, vocabulary)
 
-    @F.pandas_udf("string")
-    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("token_ids array<int>, decoded string")
+    def encode_and_decode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(SparkFiles.get(name))
-        for rows in batches:
-            yield pd.Series([encoder.decode(row) for row in rows], dtype=object)
-
-    return texts(ids)
-
+        for texts in batches:
+            ids = [*encoder.encode(texts)]
+            yield pd.DataFrame({"token_ids": ids, "decoded": [encoder.decode(own) for own in ids]})
 
-def tokenized(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """``documents`` with ``token_ids`` and ``decoded``, which replace columns of these names."""
-    spark = documents.sparkSession
-    return (documents.withColumn("token_ids", encode(spark, "text", vocabulary))
-            .withColumn("decoded", decode(spark, "token_ids", vocabulary)))
+    return (documents.drop("token_ids", "decoded").withColumn("_tokens", encode_and_decode("text"))
+            .select("*", "_tokens.*").drop("_tokens"))
 
 
 def default_vocabulary() -> str:

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.batches import small_batches
 from tidewater.sources.tables import read_table
 
 #: Elements nested deeper become siblings, as in browsers; no text is lost.
@@ -296,5 +297,6 @@ def rendered_text(html: Column | str) -> Column:
 
 def render_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every page."""
+    small_batches(spark)
     pages = read_table(spark, data_dir, "pages")
     return pages.select("page_id", "url", rendered_text("html").alias("text"))

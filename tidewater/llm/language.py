@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.batches import small_batches
 from tidewater.llm.lookup import IntegerIndex
 from tidewater.sources.tables import read_table
 
@@ -155,6 +156,7 @@ def identified(text: Column | str, models: LanguageModels, spark: SparkSession)
 
     ``lang_pred`` is ``und``, with score 0, for null texts and texts without a letter.
     """
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(models)
 
     @F.pandas_udf("lang_pred string, score double, bits_per_byte double")

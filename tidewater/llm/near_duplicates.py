@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.batches import small_batches
 from tidewater.llm.components import components
 from tidewater.llm.lookup import IntegerIndex
 from tidewater.llm.words import word_hashes
@@ -234,6 +235,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     with a null class and kept.  An empty table gives an empty one.
     """
     spark = documents.sparkSession
+    small_batches(spark)
     same = [F.xxhash64("text"), F.xxhash64("text", F.lit(1)), F.length("text")]
     rows = cut_lineage(documents.select("doc_id", *(c.alias(f"_same{i}") for i, c in enumerate(same)),
                                         F.coalesce(F.col("text").rlike(r"\S"), F.lit(False)).alias("_words")))

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.batches import small_batches
 from tidewater.llm.lookup import IntegerIndex
 from tidewater.llm.words import SIGNS, word_hashes
 from tidewater.session import cut_lineage, new_run_dir
@@ -72,6 +73,7 @@ def build_index(documents: DataFrame) -> DataFrame:
         if ids:
             yield pd.DataFrame([_shard(ids, texts)])
 
+    small_batches(documents.sparkSession)
     path = new_run_dir(documents.sparkSession, "search-index")
     schema = ", ".join(f"{name} binary" for name in _TYPES)
     documents.select("doc_id", "text").filter("doc_id IS NOT NULL").mapInPandas(shards, schema).write.parquet(path)

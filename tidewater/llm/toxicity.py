@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.batches import small_batches
 from tidewater.session import cut_lineage
 from tidewater.sources.tables import read_table
 
@@ -195,6 +196,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, letters: DataFrame |
     text count once.  ``most`` bounds the texts learned from.
     Without labelled texts every score is 0.
     """
+    small_batches(documents.sparkSession)
     speller = Speller(count_letters(documents if letters is None else letters))
     shared = documents.sparkSession.sparkContext.broadcast(speller)
     chosen = (labels.filter("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
