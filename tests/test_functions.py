@@ -99,3 +99,22 @@ def test_last_segment_and_keys(spark):
                                 ("plain", "[1]")], "s string, j string")
     got = one(df.select(last_segment(F.col("s"), "/"), top_level_keys(F.col("j"))))
     assert got == [("8", ["a/b", "c"]), ("plain", None)]
+
+
+def test_json_objects_are_read_as_json_defines_them(spark):
+    from tidewater.functions.json import parse_object, text_scalar_as_written, text_struct, top_level_keys
+
+    lines = ['{"x":{"units":9},"units":2.50}', '\t{"units":1}', '{"units":1} tail', "{'units':1}", None]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    leaf = parse_object(F.col("line"), text_struct({"units": None}))["units"]
+    got = df.select("i", text_scalar_as_written(leaf, F.col("line"), "units").alias("units"),
+                    top_level_keys(F.col("line")).alias("keys")).orderBy("i").collect()
+    assert [r["units"] for r in got] == ["2.50", "1", None, None, None]
+    assert [r["keys"] for r in got[:3]] == [["x", "units"], ["units"], None]
+
+
+def test_a_final_line_break_is_not_part_of_a_number(spark):
+    from tidewater.functions.parsing import lenient_int
+
+    df = spark.createDataFrame([("12\n",), ("12",)], "t string")
+    assert [r[0] for r in df.select(lenient_int(F.col("t"))).collect()] == [None, 12]

@@ -36,10 +36,15 @@ def variant_struct(fields: dict) -> StructType:
     return StructType(out)
 
 
+def looks_like_object(text: Column) -> Column:
+    """Whether nothing but JSON white space stands around a pair of braces."""
+    return text.rlike(r"\A[ \t\r\n]*\{") & text.rlike(r"\}[ \t\r\n]*\z")
+
+
 def parse_object(text: Column, schema: StructType) -> Column:
     """Parse a JSON object column once.  Non-objects and bad text give NULL."""
-    looks_like_object = F.ltrim(text).startswith("{")
-    return F.when(looks_like_object, F.from_json(text, schema, {"mode": "PERMISSIVE"}))
+    return F.when(looks_like_object(text), F.from_json(
+        text, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}))
 
 
 def variant_kind(v: Column) -> Column:
@@ -67,22 +72,23 @@ def scalar_text(v: Column) -> Column:
     return F.when(is_json_scalar(v), v.cast("string"))
 
 
-def raw_number_token(raw: Column, key: str) -> Column:
-    """The digits of a top-level numeric member exactly as written in ``raw``.
+def raw_number_tokens(raw: Column, key: str) -> Column:
+    """The digits of all numeric members ``key`` exactly as written in ``raw``.
 
-    Only used for flat objects whose member ``key`` is known to be a number:
-    inside a JSON string every quote is escaped, so ``"key":`` can only match
-    the member itself.  A ``/`` in the key may be written as ``\\/``.
+    Members of nested objects are among them.  Inside a JSON string every quote is
+    escaped, so ``"key":`` only matches members.  A ``/`` in the key may be written
+    as ``\\/``.
     """
     key_pattern = re.escape(key).replace("/", r"\\?/")
     pattern = '"' + key_pattern + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)'
-    return F.regexp_extract(raw, pattern, 1)
+    return F.regexp_extract_all(raw, F.lit(pattern), F.lit(1))
 
 
 def scalar_text_as_written(v: Column, raw: Column, key: str) -> Column:
     """Like :func:`scalar_text`, but numbers keep the text of the source line
     (``3.0`` stays ``3.0``, ``100.10`` stays ``100.10``)."""
-    return (F.when(is_json_number(v), F.nullif(raw_number_token(raw, key), F.lit("")))
+    same_value = lambda token: token.try_cast("double") == v.try_cast("double")
+    return (F.when(is_json_number(v), F.get(F.filter(raw_number_tokens(raw, key), same_value), F.lit(0)))
             .otherwise(scalar_text(v)))
 
 
@@ -128,7 +134,8 @@ def text_scalar_as_written(leaf: Column, raw: Column, key: str) -> Column:
     arrays give NULL.  The raw line is only searched when the leaf looks like
     a number or a container, so most values cost nothing extra.
     """
-    token = F.nullif(raw_number_token(raw, key), F.lit(""))
+    same_value = lambda token: token.try_cast("double") == leaf.try_cast("double")
+    token = F.get(F.filter(raw_number_tokens(raw, key), same_value), F.lit(0))
     looks_numeric = leaf.rlike(r"^-?[0-9]")
     return (F.when(looks_numeric & token.isNotNull(), token)
             .when(_looks_like_container(leaf) & member_is_container(raw, key), F.lit(None))
@@ -153,4 +160,4 @@ def elements_of(body: Column) -> Column:
 
 def top_level_keys(text: Column) -> Column:
     """Unescaped top-level keys of a JSON object; NULL for anything else."""
-    return F.when(F.ltrim(text).startswith("{"), F.json_object_keys(text))
+    return F.when(looks_like_object(text), F.json_object_keys(text))

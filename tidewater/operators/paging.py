@@ -38,14 +38,12 @@ def _same_chain(left: str, right: str, keys: list[str]):
                   [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])
 
 
-def follow_chains(links: DataFrame, keys: list[str], max_steps: int | None = None) -> ChainWalk:
+def follow_chains(links: DataFrame, keys: list[str]) -> ChainWalk:
     """Walk every chain of ``links``.
 
     ``links`` has the chain ``keys`` plus ``fetch_id``, ``page_token``
     (NULL on the first page), ``next_token`` (NULL when none) and
-    ``is_error``; one row per distinct request.  ``max_steps`` only guards
-    against a runaway loop; chains longer than it raise an error rather
-    than being cut short.
+    ``is_error``; one row per distinct request.
     """
     link_cols = [*keys, "fetch_id", "page_token", "next_token", "is_error"]
     table = cut_lineage(links.select(*link_cols))
@@ -78,7 +76,5 @@ def follow_chains(links: DataFrame, keys: list[str], max_steps: int | None = Non
         step += 1
         if frontier.isEmpty():
             break
-        if max_steps is not None and step >= max_steps:
-            raise RuntimeError(f"page chains longer than {max_steps} pages")
     pages = reduce(DataFrame.unionByName, reached)
     return ChainWalk(pages=pages, failures=reduce(DataFrame.unionByName, failures))

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import (json_text, last_segment, md5_concat, parse_object, scalar_text,
                                  strict_cast, variant_struct)
-from tidewater.functions.json import text_scalar, text_struct
+from tidewater.functions.json import text_scalar, text_struct, top_level_keys
 from tidewater.operators.merge import merge_into
-from tidewater.operators.partitioning import spread_before_parsing
 from tidewater.operators.quality import ModelChecks, constant_check, numeric_type_failures, run_checks
 from tidewater.operators.sinks import read_stored, store_and_reload
 from tidewater.operators.versioning import latest_per_key
@@ -104,7 +103,7 @@ def fact(reports: DataFrame) -> DataFrame:
     ``interactioneventtypes`` is the compact JSON text of its list.
     """
     p = parse_object(F.col("json_payload"), REPORT_SCHEMA)
-    rows = spread_before_parsing(without_no_data(reports)).select(
+    rows = without_no_data(reports).select(
         "sourcefile", "personid", "accountid", "adid", p.alias("p"))
     grouped = rows.select(
         "sourcefile", "personid", "accountid",
@@ -143,7 +142,7 @@ def object_attributes(objects: DataFrame) -> DataFrame:
         "sourcefile", "personid", "accountid", "adid", "json_payload", p.alias("p")).select(
         "sourcefile", "personid", "accountid", "adid", "json_payload",
         scalar_text(F.col("p.msg")).alias("msg"),
-        (F.col("p").isNotNull()).alias("is_object"),
+        top_level_keys(F.col("json_payload")).isNotNull().alias("is_object"),
         scalar_text(a["status"]).alias("status"),
         ad_type.alias("type"),
         F.when(ad_type == "EXPANDED_TEXT_AD", json_text(a["ad"]["expandedTextAd"]))

@@ -134,5 +134,6 @@ def status_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_conflicts(ads.dim(read_table(spark, data_dir, "ad_objects")))
 
 
-def missing_report_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return missing_report_days(read_table(spark, data_dir, "ad_reports"))
+def missing_report_days_job(spark: SparkSession, data_dir: str, as_of: str = "2026-10-15") -> DataFrame:
+    """Missing days before the run day ``as_of``, even if the last ones are missing everywhere."""
+    return missing_report_days(read_table(spark, data_dir, "ad_reports"), as_of)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
 from tidewater.functions import hash_identifier, json_text, last_segment, scalar_text, variant_struct
+from tidewater.functions.json import top_level_keys
 from tidewater.operators.paging import follow_chains
 from tidewater.operators.versioning import latest_per_key
 from tidewater.session import new_run_dir
@@ -82,7 +83,7 @@ def classify(pages: DataFrame) -> DataFrame:
     ``code`` / ``errorDetailType``), ``data`` (non-empty ``elements``),
     ``empty`` (empty ``elements``) or ``marker`` (no ``elements`` key).
     """
-    keys = F.json_object_keys("body")
+    keys = top_level_keys(F.col("body"))
     parsed = F.when(keys.isNotNull(), F.from_json("body", BODY_SCHEMA))
     df = pages.withColumn("__keys", keys).withColumn("__p", parsed)
     has_code = F.array_contains("__keys", "code")
@@ -412,13 +413,12 @@ def restated_slices(pages: DataFrame) -> DataFrame:
                           F.size(F.coalesce("elements", F.array()))).cast("bigint").alias("n"),
                       imp.alias("imp"), conv.alias("conv"))
     key = ["account_id", "report_date"]
-    first = latest_per_key(facts, key, [F.col("run_at").asc(), F.col("fetched_at").asc(),
-                                        F.col("fetch_id").asc()]).alias("f")
-    last = latest_per_key(facts, key, [F.col("run_at").desc(), F.col("fetched_at").asc(),
-                                       F.col("fetch_id").asc()]).alias("l")
-    runs = facts.groupBy(*key).agg(F.count_distinct("run_at").alias("runs"))
-    joined = first.join(last, key).join(runs, key)
-    return joined.filter(F.col("f.content") != F.col("l.content")).select(
+    parts = ["fetched_at", "fetch_id", "content", "n", "imp", "conv"]
+    slices = facts.groupBy(*key).agg(
+        F.min(F.struct("run_at", *parts)).alias("f"),
+        F.min(F.struct(-F.unix_micros("run_at"), *parts)).alias("l"),
+        F.count_distinct("run_at").alias("runs"))
+    return slices.filter(F.col("f.content") != F.col("l.content")).select(
         *key, F.col("runs").cast("bigint"), F.col("f.n").alias("first_elements"),
         F.col("l.n").alias("last_elements"),
         (F.col("l.imp") - F.col("f.imp")).alias("impressions_change"),
