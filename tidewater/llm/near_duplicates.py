@@ -10,8 +10,8 @@ In a band the text with the least wording of its own is the hub, and the others
 are compared with it, so that a crowd costs no more than its size.  After
 ``HUB_ROUNDS`` rounds of linking and merging, texts of a band that still are in
 different groups are compared in pairs, so that no link between groups is lost.
-Shingles that no other text has bound the similarity of a pair from above; pairs
-whose bound is too low are never made.
+Shingles that no other text has, and a small bitmap of a text's shingles, bound the
+similarity of a pair from above; pairs whose bound is too low are never made.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ BANDS, BAND_ROWS = 20, 4
 #: Shingles in a smaller share of texts than this weigh 1; more frequent ones weigh less.
 FREQUENT = 1e-3
 HUB_ROUNDS = 2
+#: 64-bit words of the bitmap that tells unlike texts apart without their shingles.
+BITMAP_WORDS = 8
 #: Shingles whose texts are counted at once in a task.
 BLOCK_SHINGLES = 4_000_000
 
@@ -89,6 +91,17 @@ def similarity(left: np.ndarray, right: np.ndarray, weights: Weights) -> float:
     return shared / (total - shared)
 
 
+def bitmap(found: np.ndarray) -> np.ndarray:
+    """``BITMAP_WORDS`` integers with one bit set for each shingle; some share a bit.
+
+    A bit that only one of two texts has set stands for a shingle that only it has.
+    """
+    place = _mixed(found, 8) % np.uint64(64 * BITMAP_WORDS)
+    bits = np.zeros(64 * BITMAP_WORDS, dtype=np.uint8)
+    bits[place.astype(np.int64)] = 1
+    return np.packbits(bits, bitorder="little").view(np.int64)
+
+
 class Sampler:
     """Signatures by improved consistent weighted sampling.
 
@@ -198,28 +211,32 @@ def _linked(pairs: DataFrame, shingled: DataFrame, weights) -> DataFrame:
 
 
 def _own_wording(candidates: DataFrame, weights) -> DataFrame:
-    """``doc_id, weight, own``: a text's whole weight, and that of shingles no other text has.
+    """``doc_id, weight, bits, own``: a text's whole weight, bitmap, and number of shingles no other text has.
 
-    ``own`` counts shingles, without the frequent ones, so that each weighs 1 or more.
+    ``bits`` and ``own`` leave out the frequent shingles, so that each one weighs 1 or more.
     """
-    @F.pandas_udf("weight double, found array<int>")
+    @F.pandas_udf("weight double, found array<int>, bits array<long>")
     def weigh(batch: pd.Series) -> pd.DataFrame:
         sets = [np.unique(np.frombuffer(own, dtype=np.uint32), return_counts=True) for own in batch]
+        rare = [found[weights.value.of(found, 1) == 1] for found, _ in sets]
         return pd.DataFrame({"weight": [weights.value.of(*own).sum() for own in sets],
-                             "found": [found[weights.value.of(found, 1) == 1].view(np.int32) for found, _ in sets]})
+                             "found": [found.view(np.int32) for found in rare],
+                             "bits": [bitmap(found) for found in rare]})
 
     weighed = candidates.select("doc_id", weigh("shingles").alias("of")).select("doc_id", "of.*")
     lonely = (weighed.select("doc_id", F.explode("found").alias("shingle"))
               .groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"))
               .filter("n = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("own")))
-    return weighed.select("doc_id", "weight").join(lonely, "doc_id", "left").select(
-        "doc_id", "weight", F.coalesce("own", F.lit(0)).cast("double").alias("own"))
+    return weighed.select("doc_id", "weight", "bits").join(lonely, "doc_id", "left").select(
+        "doc_id", "weight", "bits", F.coalesce("own", F.lit(0)).cast("double").alias("own"))
 
 
 def _most_similar() -> Column:
-    """The highest similarity that texts ``x`` and ``y`` may have, given their own wording."""
-    shared = F.least(F.col("x.weight") - F.col("x.own"), F.col("y.weight") - F.col("y.own"))
-    return shared / (shared + F.col("x.own") + F.col("y.own")) + 1e-9
+    """The highest similarity that texts ``x`` and ``y`` may have, given their own wording and bitmaps."""
+    both = F.col("x.weight") + F.col("y.weight")
+    unlike = sum(F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(BITMAP_WORDS))
+    shared = F.least(F.col("x.weight") - F.col("x.own"), F.col("y.weight") - F.col("y.own"), (both - unlike) / 2)
+    return shared / (both - shared) + 1e-9
 
 
 def _pairs(rows: DataFrame) -> DataFrame:
