@@ -172,3 +172,16 @@ def test_column_profile_against_brute_force(spark, lines):
         assert prof[col].rows == len(values)
         assert prof[col].nulls == sum(v is None for v in values)
         assert prof[col].approx_distinct == len({v for v in values if v is not None})
+
+
+def test_files_of_one_name_from_two_folders_both_land(spark, workdir):
+    # Made-up deliveries: same name and time, different folders; one comes later.
+    first = [("s3://x/a/csv/day.csv", 1, "Claim Number", at(20)), ("s3://x/a/csv/day.csv", 2, "1", at(20))]
+    second = [("s3://x/b/csv/day.csv", 1, "Claim Number", at(20)), ("s3://x/b/csv/day.csv", 2, "2", at(20))]
+    schema = "path string, line_no int, line string, delivered_at timestamp_ntz"
+    for lines in (first, first + second, first + second):
+        log = R.convert_new_deliveries(spark, spark.createDataFrame(lines, schema), workdir)
+    assert log.count() == 2
+    landed = C.bronze(R.raw_json_lines(spark, f"{workdir}/json")).collect()
+    assert sorted(r.json_payload for r in landed) == ['{"Claim Number":"1"}', '{"Claim Number":"2"}']
+    assert {r.converted_at for r in landed} == {at(20)}

@@ -7,6 +7,7 @@ import hashlib
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.plans import social as S
 from tidewater.sources import envelopes as E
@@ -178,3 +179,30 @@ def test_extract_run_skips_unwired_endpoints(spark, pages):
     folders = {r.folder for r in S.extract_run(pages, RUN2, catalogue).select("folder").distinct()
                .collect()}
     assert folders == {"dims/accounts", "dims/campaigns"}
+
+
+def test_a_second_run_of_a_day_keeps_other_accounts(spark, pages, workdir):
+    rows = S.entity_envelopes(pages, "creatives").filter("account_id = '500'")
+    other = rows.withColumn("account_id", F.lit("501"))
+    for run in (rows, other, other):
+        E.land_envelopes(run, workdir, "dims/creatives")
+    landed = E.read_envelopes(spark, workdir)
+    assert rows.count() > 0
+    assert {r["account_id"]: r["count"] for r in landed.groupBy("account_id").count().collect()} == {
+        "500": rows.count(), "501": rows.count()}
+
+
+def test_a_run_with_only_empty_reports_clears_its_slices(spark, workdir):
+    # Made-up answers: the first run reports one creative, the second has nothing for that day.
+    day = dt.date(2026, 10, 1)
+    found = [{"pivotValue": "urn:li:sponsoredCreative:1", "impressions": 5}]
+    rows = [page(i, "adAccounts", None, body([{"id": 500}]), account=None, run=run)
+            for i, run in ((1, RUN1), (2, RUN2))]
+    rows += [page(3, "adAnalytics", None, body(found), run=RUN1, day=day),
+             page(4, "adAnalytics", None, body([]), run=RUN2, day=day)]
+    recorded = spark.createDataFrame(rows, PAGES)
+    reports = []
+    for run in (RUN1, RUN2):
+        E.land_run(S.extract_run(recorded, run), workdir, S.cleared_slices(recorded, run))
+        reports.append(E.read_envelopes(spark, workdir).filter("folder = 'facts/creatives'").count())
+    assert reports == [1, 0]

@@ -79,11 +79,11 @@ def delivery_order() -> list[Column]:
 def batch_folder(path: Column) -> Column:
     """The batch folder of a landed file.
 
-    Normally the file's parent folder.  A batch written by Spark is a folder
-    named ``<file>.json`` holding part files; its batch folder is one up.
+    Normally the file's parent folder.  A batch written by Spark has a folder
+    named ``<file>.json`` above its part files; its batch folder holds that one.
     """
-    parent = parent_folder(path)
-    return F.when(parent.endswith(".json"), F.element_at(F.split(path, "/"), -3)).otherwise(parent)
+    above_json = F.regexp_extract(path, r"([^/]+)/[^/]+\.json/", 1)
+    return F.coalesce(F.nullif(above_json, F.lit("")), parent_folder(path))
 
 
 def bronze(lines: DataFrame) -> DataFrame:

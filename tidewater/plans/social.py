@@ -470,9 +470,11 @@ def extract_run(pages: DataFrame, run_at: dt.datetime | None = None,
 
 
 def cleared_slices(pages: DataFrame, run_at) -> DataFrame:
-    """Slices of one run whose answer was an empty list (landed as cleared)."""
-    responses = report_responses(pages.filter(F.col("run_at") == F.lit(run_at)))
-    return responses.filter(F.col("cls") == "empty").select("account_id", "report_date")
+    """Slices of one run's discovered accounts whose answer was an empty list (landed as cleared)."""
+    in_run = pages.filter(F.col("run_at") == F.lit(run_at))
+    return (report_responses(in_run).filter(F.col("cls") == "empty")
+            .join(discovered_accounts(in_run).select("account_id"), "account_id", "left_semi")
+            .select(F.lit(REPORT_FOLDER).alias("folder"), "account_id", "report_date"))
 
 
 # ------------------------------------------------------------------------ jobs

@@ -7,11 +7,11 @@ separate the six fields.
 
 Layout under a landing root::
 
-    dims/<entity>/run_date=<day>/part-*.txt          one snapshot per run day
-    facts/<entity>/account_id=<a>/report_date=<d>/   one slice per account-day
+    dims/<entity>/run_date=<day>/person_id=<p>/account_id=<a>/   one snapshot per account and run day
+    facts/<entity>/account_id=<a>/report_date=<d>/               one slice per account-day
 
-Both are written with dynamic partition overwrite: a rerun replaces only
-its own day or slices.  A slice whose latest answer was an empty list is
+Both are written with dynamic partition overwrite: a run replaces only the
+snapshots and slices of its own accounts.  A slice whose latest answer was an empty list is
 written as a single empty line, which clears it; readers skip empty lines.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FIELDS = ["user_hash", "person_id", "account_id", "entity_id", "url", "json_payload"]
-DIMS_PARTITION = "run_date"
+DIMS_PARTITIONS = ["run_date", "person_id", "account_id"]
 FACT_PARTITIONS = ["account_id", "report_date"]
 # File path pattern: entity folder, then optional partition folders, then the file.
 FOLDER_PATTERN = r"((?:dims|facts)/[^/=]+)(?:/[^/]*=[^/]*)*/[^/]+$"
@@ -32,10 +32,14 @@ def envelope_line(df: DataFrame) -> Column:
 
 
 def land_envelopes(rows: DataFrame, root: str, folder: str) -> None:
-    """Land dimension envelopes of a run under ``<root>/<folder>`` by run day."""
-    (rows.select(envelope_line(rows).alias("value"), F.to_date("run_at").alias(DIMS_PARTITION))
+    """Land dimension envelopes of a run under ``<root>/<folder>`` by run day and account.
+
+    Accounts that an earlier run of the same day has landed, and this one lacks, stay.
+    """
+    (rows.withColumn("run_date", F.to_date("run_at"))
+     .select(envelope_line(rows).alias("value"), *DIMS_PARTITIONS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DIMS_PARTITION).text(f"{root}/{folder}"))
+     .partitionBy(*DIMS_PARTITIONS).text(f"{root}/{folder}"))
 
 
 def land_slices(rows: DataFrame, root: str, folder: str,
@@ -52,13 +56,17 @@ def land_slices(rows: DataFrame, root: str, folder: str,
      .partitionBy(*FACT_PARTITIONS).text(f"{root}/{folder}"))
 
 
-def land_run(rows: DataFrame, root: str, cleared: DataFrame | None = None) -> None:
-    """Land one run's envelopes (with a ``folder`` column) folder by folder."""
-    folders = [r[0] for r in rows.select("folder").distinct().collect()]
+def land_run(rows: DataFrame, root: str, cleared: DataFrame) -> None:
+    """Land one run's envelopes (with a ``folder`` column) folder by folder.
+
+    ``cleared`` lists the slices (folder, account_id, report_date) that came back
+    empty; they are cleared even if the run has no report row at all.
+    """
+    folders = [r[0] for r in rows.select("folder").union(cleared.select("folder")).distinct().collect()]
     for folder in folders:
         part = rows.filter(F.col("folder") == folder)
         if folder.startswith("facts/"):
-            land_slices(part, root, folder, cleared)
+            land_slices(part, root, folder, cleared.filter(F.col("folder") == folder))
         else:
             land_envelopes(part, root, folder)
 
