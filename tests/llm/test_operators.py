@@ -126,3 +126,12 @@ def test_search_equals_brute_force(spark):
         scores = sorted((sum(idf(w) * b.count(w) * 2.2 / (b.count(w) + 1.2 * (0.25 + 0.75 * len(b) / mean))
                              for w in set(bags[q]) if w in b) for b in bags), reverse=True)
         assert [got.get((q, r), 0) for r in (1, 2, 3)] == pytest.approx(scores[:3])
+
+
+def test_bitmaps_never_count_more_than_the_texts_differ():
+    random = np.random.default_rng(3)
+    for size in (0, 1, 60, 5000):
+        shared, left, right = (random.integers(0, 1 << 32, n, dtype=np.uint32) for n in (size, size // 4, size // 5))
+        a, b = np.union1d(shared, left), np.union1d(shared, right)
+        unlike = np.bitwise_count((near_duplicates.bitmap(a) ^ near_duplicates.bitmap(b)).view(np.uint64)).sum()
+        assert unlike <= len(np.setxor1d(a, b))
