@@ -114,6 +114,18 @@ def test_near_duplicates(spark):
     assert found == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 8}
 
 
+def test_near_copies_in_a_large_family_stay_together(spark):
+    # Made-up texts; a third of them are one text with two words changed in each.
+    random, rows = np.random.default_rng(2), []
+    for i in range(100):
+        copy = words(1, 204).split()
+        for place in random.choice(np.arange(5, 200, 6), 2, replace=False):
+            copy[place] = f"changed{i}"
+        rows += [(3 * i, " ".join(copy)), (3 * i + 1, words(1000 + i, 204)), (3 * i + 2, words(2000 + i, 204))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i if i % 3 else 0 for i in range(300)}
+
+
 def test_search_equals_brute_force(spark):
     texts = [words(i, 30 + i) for i in range(60)] + [None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

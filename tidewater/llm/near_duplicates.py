@@ -6,6 +6,9 @@ words in a row, weighted by how often the text has them (TF) and how few texts d
 places agree with the chance of the weighted Jaccard similarity.  Texts meet in
 bands of the signature; whoever meets is compared by the similarity itself.
 
+IDF must not take the wording of a large family of near copies for a common phrase.
+So texts are grouped with equal weights first, and one text of each group is counted.
+
 In a band the text with the least wording of its own is the hub, and the others
 are compared with it, so that a crowd costs no more than its size.  After
 ``HUB_ROUNDS`` rounds of linking and merging, texts of a band that still are in
@@ -137,20 +140,18 @@ class Sampler:
 
 
 def _shingled(documents: DataFrame) -> DataFrame:
-    """``doc_id, shingles, passage``: packed hashes, and the least one, which most near copies share."""
-    @F.pandas_udf("shingles binary, passage long")
-    def pack(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """``doc_id, shingles``: packed hashes of every text that has words."""
+    @F.pandas_udf("binary")
+    def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            found = [shingles(text) for text in batch]
-            yield pd.DataFrame({"shingles": [own.tobytes() for own in found],
-                                "passage": [int(own[0]) if len(own) else None for own in found]})
+            yield pd.Series([shingles(text).tobytes() for text in batch], dtype=object)
 
     texts = documents.select("doc_id", "text").dropna()
-    return texts.select("doc_id", pack("text").alias("own")).select("doc_id", "own.*").filter("passage IS NOT NULL")
+    return texts.select("doc_id", pack("text").alias("shingles")).filter("length(shingles) > 0")
 
 
 def learn_weights(shingled: DataFrame) -> Weights:
-    """Weights by how many passages come with a shingle, so that near copies count once.
+    """Weights by how many of the texts ``shingled`` come with a shingle; near copies should be left out.
 
     A shingle that a share of all texts has is about as frequent in at least one
     block of them.  So blocks name the shingles that half that share of their texts
@@ -158,22 +159,21 @@ def learn_weights(shingled: DataFrame) -> Weights:
     length of texts, not on how many there are.
     """
     spark = shingled.sparkSession
-    total = shingled.select("passage").distinct().count()
-    texts = shingled.select("shingles", "passage")
+    total = shingled.count()
+    texts = shingled.select("shingles")
 
     def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block: dict[int, np.ndarray] = {}
+        block: list[np.ndarray] = []
         size = 0
         for batch in [*batches, None]:
             if batch is not None:
-                for own, passage in zip(batch["shingles"], batch["passage"]):
-                    if passage not in block:
-                        block[passage] = np.unique(np.frombuffer(own, dtype=np.uint32))
-                        size += len(block[passage])
+                found = [np.unique(np.frombuffer(own, dtype=np.uint32)) for own in batch["shingles"]]
+                block += found
+                size += sum(map(len, found))
             if block and (batch is None or size >= BLOCK_SHINGLES):
-                keys, counts = np.unique(np.concatenate([*block.values()]), return_counts=True)
+                keys, counts = np.unique(np.concatenate(block), return_counts=True)
                 yield pd.DataFrame({"shingle": keys[(counts > 1) & (counts >= FREQUENT / 2 * len(block))].astype(np.int64)})
-                block, size = {}, 0
+                block, size = [], 0
 
     named = texts.mapInPandas(frequent, "shingle long").distinct().toArrow().to_pandas()["shingle"].to_numpy()
     index = spark.sparkContext.broadcast(IntegerIndex(named))
@@ -182,11 +182,10 @@ def learn_weights(shingled: DataFrame) -> Weights:
         for batch in batches:
             places = [index.value.find(np.unique(np.frombuffer(own, dtype=np.uint32)).astype(np.int64))
                       for own in batch["shingles"]]
-            rows = pd.DataFrame({"place": np.concatenate(places), "passage": np.repeat(batch["passage"], [*map(len, places)])})
-            yield rows[rows["place"] >= 0].drop_duplicates()
+            found, counts = np.unique(np.concatenate([*places, [-1]]).astype(np.int64), return_counts=True)
+            yield pd.DataFrame({"place": found[1:], "n": counts[1:]})
 
-    counts = (texts.mapInPandas(having, "place long, passage long").distinct()
-              .groupBy("place").agg(F.count(F.lit(1)).alias("n"))
+    counts = (texts.mapInPandas(having, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
               .filter(F.col("n") > FREQUENT * total).toArrow().to_pandas())
     return Weights(named[counts["place"]], counts["n"].to_numpy() / max(total, 1))
 
@@ -243,25 +242,8 @@ def _pairs(rows: DataFrame) -> DataFrame:
     return rows.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """``doc_id, class_id, kept`` for every row of ``documents`` (doc_id, text).
-
-    ``class_id`` is the smallest id of the texts that hang together by links of a
-    similarity of ``SIMILARITY`` or more; that document is ``kept``.  Null texts
-    and texts without a word are in no group.  Rows with a null id are returned
-    with a null class and kept.  An empty table gives an empty one.
-    """
-    spark = documents.sparkSession
-    small_batches(spark)
-    same = [F.xxhash64("text"), F.xxhash64("text", F.lit(1)), F.length("text")]
-    rows = cut_lineage(documents.select("doc_id", *(c.alias(f"_same{i}") for i, c in enumerate(same)),
-                                        F.coalesce(F.col("text").rlike(r"\S"), F.lit(False)).alias("_words")))
-    key = ["_same0", "_same1", "_same2"]
-    texts = rows.filter("_words AND doc_id IS NOT NULL").groupBy(*key).agg(F.min("doc_id").alias("text_id"))
-    texts = _stored(texts, "distinct-texts")
-    shingled = _stored(_shingled(documents), "shingles")
-    weights = spark.sparkContext.broadcast(learn_weights(shingled))
-
+def _meeting(shingled: DataFrame, weights) -> tuple[DataFrame, DataFrame]:
+    """The texts that share a band with others: one row for each such band, and their shingles."""
     @F.pandas_udf("array<long>")
     def bands(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         sampler = Sampler()
@@ -269,19 +251,25 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             sets = [np.unique(np.frombuffer(own, dtype=np.uint32), return_counts=True) for own in batch]
             yield pd.Series([sampler.bands(found, weights.value.of(found, counts)) for found, counts in sets], dtype=object)
 
-    signed = shingled.select("doc_id", bands("shingles").alias("bands")).join(
-        texts.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    signed = shingled.select("doc_id", bands("shingles").alias("bands")).dropDuplicates(["doc_id"])
     placed = _stored(signed.select("doc_id", F.explode("bands").alias("band")), "bands")
     shared = placed.groupBy("band").count().filter("count > 1").select("band")
     meeting = cut_lineage(placed.join(shared, "band"))
     candidates = _stored(shingled.join(meeting.select("doc_id").distinct(), "doc_id", "left_semi")
                          .dropDuplicates(["doc_id"]), "candidates")
-    meeting = _stored(meeting.join(_own_wording(candidates, weights), "doc_id"), "meeting")
+    return _stored(meeting.join(_own_wording(candidates, weights), "doc_id"), "meeting"), candidates
+
 
-    links = None
-    groups = cut_lineage(meeting.select("doc_id", F.col("doc_id").alias("group")).distinct())
-    for turn in range(HUB_ROUNDS + 1):
-        grouped = meeting.join(groups, "doc_id")
+def _more_links(meeting: DataFrame, candidates: DataFrame, weights, links: DataFrame | None, turns: int) -> DataFrame:
+    """``links`` and those found in ``turns`` rounds; the round after ``HUB_ROUNDS`` finds all that join groups."""
+    for turn in range(turns):
+        groups = meeting.select("doc_id").distinct()
+        if links is None:
+            groups = groups.withColumn("group", F.col("doc_id"))
+        else:
+            merged = components(links).select(F.col("id").alias("doc_id"), "component")
+            groups = groups.join(merged, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("group"))
+        grouped = meeting.join(cut_lineage(groups), "doc_id")
         if turn < HUB_ROUNDS:
             order = F.col("own") / F.col("weight") if turn == 0 else F.xxhash64("doc_id", "band", F.lit(turn))
             others = grouped.groupBy("band").agg(F.min(F.struct(order, *grouped.columns)).alias("hub")).select("band", "hub.*")
@@ -295,12 +283,38 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                  .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
         new = _linked(_pairs(found), candidates, weights)
         links = cut_lineage(new if links is None else links.union(new))
-        merged = components(links).select(F.col("id").alias("doc_id"), "component")
-        groups = cut_lineage(groups.join(merged, "doc_id", "left")
-                             .select("doc_id", F.coalesce("component", "doc_id").alias("group")))
+    return links
+
+
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """``doc_id, class_id, kept`` for every row of ``documents`` (doc_id, text).
 
-    of_text = texts.join(groups, F.col("text_id") == F.col("doc_id"), "left").select(
-        *key, F.coalesce("group", "text_id").alias("_class"))
+    ``class_id`` is the smallest id of the texts that hang together by links of a
+    similarity of ``SIMILARITY`` or more; that document is ``kept``.  Null texts
+    and texts without a word are in no group.  Rows with a null id are returned
+    with a null class and kept.  An empty table gives an empty one.
+    """
+    spark = documents.sparkSession
+    small_batches(spark)
+    same = [F.xxhash64("text"), F.xxhash64("text", F.lit(1)), F.length("text")]
+    rows = cut_lineage(documents.select("doc_id", *(c.alias(f"_same{i}") for i, c in enumerate(same)),
+                                        F.coalesce(F.col("text").rlike(r"\S"), F.lit(False)).alias("_words")))
+    key = ["_same0", "_same1", "_same2"]
+    texts = rows.filter("_words AND doc_id IS NOT NULL").groupBy(*key).agg(F.min("doc_id").alias("text_id"))
+    texts = _stored(texts, "distinct-texts")
+    copies = rows.select("doc_id").join(texts, F.col("doc_id") == F.col("text_id"), "left_anti")
+    shingled = _stored(_shingled(documents).join(copies, "doc_id", "left_anti"), "shingles")
+
+    equal = spark.sparkContext.broadcast(Weights(np.zeros(0, dtype=np.int64), np.zeros(0)))
+    meeting, candidates = _meeting(shingled, equal)
+    links = _more_links(meeting, candidates, equal, None, HUB_ROUNDS)
+    others = cut_lineage(components(links).filter("id <> component").select(F.col("id").alias("doc_id")))
+    weights = spark.sparkContext.broadcast(learn_weights(shingled.join(others, "doc_id", "left_anti")))
+
+    links = cut_lineage(_linked(_pairs(links), candidates, weights))
+    links = _more_links(*_meeting(shingled, weights), weights, links, HUB_ROUNDS + 1)
+    groups = components(links).withColumnRenamed("id", "text_id")
+    of_text = texts.join(groups, "text_id", "left").select(*key, F.coalesce("component", "text_id").alias("_class"))
     return (rows.join(of_text, key, "left")
             .withColumn("class_id", F.when(F.col("_words"), F.coalesce("_class", "doc_id")).otherwise(F.col("doc_id")))
             .select("doc_id", "class_id", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True)).alias("kept")))
