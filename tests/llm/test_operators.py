@@ -25,6 +25,13 @@ def test_page_layout():
     assert html.render("<div>" * 3000 + "deep") == "deep"
 
 
+def test_hidden_elements_end_where_browsers_end_them():
+    assert html.render("<head><title>x</title><h1>Hi</h1><p>text") == "Hi\n\ntext"
+    assert html.render("<html><head> <meta charset=utf-8>\n<title>x</title> text <b>b</b>") == "text b"
+    assert html.render("<p>a <svg width='1'/> b <math/> c <svg><style/><path d='M0'/></svg> d") == "a b c d"
+    assert html.render("<p>a <svg width=1/>no</svg> b") == "a b"
+
+
 def test_permutation_is_one_to_one():
     for total in (1, 2, 3, 100, 1000):
         assert sorted(sharding.permute(np.arange(total), total, seed=5)) == list(range(total))

@@ -28,6 +28,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW_TEXT = frozenset("script style textarea title xmp iframe noembed noframes".split())
 HIDDEN = frozenset("head script style title template noscript iframe object video audio canvas svg math datalist"
                    " noembed noframes area param rp dialog".split())
+#: Elements that may stand in a head; any other, and text, ends it.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())
 #: Elements that begin on a new line.
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption"
                    " figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol optgroup"
@@ -73,6 +75,22 @@ class Element:
         return None
 
 
+def _is_closed(element: Element, stack: list[Element]) -> bool:
+    """Whether the start tag ends its element by "/", as drawings and formulas and the tags in them may."""
+    if not element.attributes.endswith("/"):
+        return False
+    around = next((e.tag for e in (element, *reversed(stack)) if e.tag in ("svg", "math", "foreignobject")), "")
+    *_, last = None, *_ATTRIBUTE.finditer(element.attributes)
+    in_value = last and last[4] and last.end() == len(element.attributes)
+    return around in ("svg", "math") and not in_value
+
+
+def _add_text(stack: list[Element], text: str) -> None:
+    if stack[-1].tag == "head" and text.strip(" \t\n\r\f"):
+        stack.pop()
+    stack[-1].children.append(unescape(text))
+
+
 def _open(stack: list[Element], element: Element) -> None:
     """Add ``element`` where its start tag stands, after ending what it implies to end."""
     def end(tags: set[str] | frozenset[str], keepers: set[str] | frozenset[str]) -> None:
@@ -84,6 +102,8 @@ def _open(stack: list[Element], element: Element) -> None:
                 if len(tags) == 1:
                     break
 
+    if stack[-1].tag == "head" and element.tag not in IN_HEAD:
+        stack.pop()
     if element.tag in ENDS_PARAGRAPH:
         end({"p"}, {"td", "th", "table", "button", "caption", "li", "body"})
     if element.tag in ENDED_BY:
@@ -99,7 +119,7 @@ def parse(page: str) -> Element:
     stack, at = [root], 0
     while found := _TAG.search(page, at):
         if found.start() > at:
-            stack[-1].children.append(unescape(page[at:found.start()]))
+            _add_text(stack, page[at:found.start()])
         at = found.end()
         name = found[2] or found[5]
         if not name:
@@ -114,6 +134,9 @@ def parse(page: str) -> Element:
                     break
             continue
         element = Element(tag, found[3] or found[6] or "")
+        if _is_closed(element, stack):
+            stack[-1].children.append(element)
+            continue
         _open(stack, element)
         if tag in RAW_TEXT:
             end = re.compile(f"</{tag}\\s*>", re.I).search(page, at)
@@ -123,7 +146,7 @@ def parse(page: str) -> Element:
             if stack[-1] is element:
                 stack.pop()
     if at < len(page):
-        stack[-1].children.append(unescape(page[at:]))
+        _add_text(stack, page[at:])
     return root
 
 
