@@ -32,6 +32,12 @@ def test_hidden_elements_end_where_browsers_end_them():
     assert html.render("<p>a <svg width=1/>no</svg> b") == "a b"
 
 
+def test_table_sections_keep_all_their_text():
+    assert html.render("<table><thead><th>Name<th>N</thead><tbody><tr><td>a<td>1</table>") == "Name  N\na     1"
+    assert html.render("<table><colgroup><col><td>a<td>b<tr><td>c</table>") == "a  b\nc"
+    assert html.render("<table><tbody>x<form><tr><td>in a form</td></tr></form><tr><td>y</table>") == "x\nin a form\ny"
+
+
 def test_permutation_is_one_to_one():
     for total in (1, 2, 3, 100, 1000):
         assert sorted(sharding.permute(np.arange(total), total, seed=5)) == list(range(total))

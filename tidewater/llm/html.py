@@ -36,6 +36,7 @@ BLOCKS = frozenset("address article aside blockquote body center dd details dial
                    " option p pre search section summary table ul caption tr td th thead tbody tfoot".split())
 #: Blocks with an empty line before and after them.
 SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 menu ol p pre table ul".split())
+SECTIONS = frozenset("thead tbody tfoot".split())
 LISTS = frozenset("ul ol menu dir".split())
 #: Elements that a start tag ends, and the elements that keep them open.
 ENDED_BY = {
@@ -108,6 +109,8 @@ def _open(stack: list[Element], element: Element) -> None:
         end({"p"}, {"td", "th", "table", "button", "caption", "li", "body"})
     if element.tag in ENDED_BY:
         end(*ENDED_BY[element.tag])
+    if element.tag in ("td", "th") and (stack[-1].tag in SECTIONS or stack[-1].tag in ("table", "colgroup")):
+        _open(stack, Element("tr"))
     stack[-1].children.append(element)
     if element.tag not in VOID and len(stack) < DEEPEST:
         stack.append(element)
@@ -201,19 +204,26 @@ def _cells(table: Element, shown: bool) -> Iterator[tuple[Element, bool]]:
         if isinstance(child, Element) and (own := _is_shown(child, shown)) is not None:
             if child.tag == "tr":
                 yield child, own
-            elif child.tag in ("thead", "tbody", "tfoot"):
+            elif child.tag in SECTIONS:
                 yield from _cells(child, own)
 
 
+def _beside_rows(table: Element, shown: bool) -> Iterator[tuple[Element | str, bool]]:
+    """What stands in a table or its sections outside of rows, with the visibility around it."""
+    for child in table.children:
+        if isinstance(child, Element) and child.tag in SECTIONS:
+            if (own := _is_shown(child, shown)) is not None:
+                yield from _beside_rows(child, own)
+        elif isinstance(child, str) or child.tag not in ("tr", "colgroup", "col"):
+            yield child, shown
+
+
 def _table(table: Element, shown: bool) -> list[str]:
     """A table's caption, and its rows with the cells padded to the width of their columns."""
     out = _Lines()
     rows: list[list[list[str]]] = []
-    for child in table.children:
-        if isinstance(child, str):
-            out.text(child)
-        elif child.tag not in ("tr", "thead", "tbody", "tfoot", "colgroup", "col"):
-            _flow([child], shown, out)
+    for child, around in _beside_rows(table, shown):
+        _flow([child], around, out)
     out.end_line()
     for row, row_shown in _cells(table, shown):
         cells: list[list[str]] = []
