@@ -38,6 +38,15 @@ def test_table_sections_keep_all_their_text():
     assert html.render("<table><tbody>x<form><tr><td>in a form</td></tr></form><tr><td>y</table>") == "x\nin a form\ny"
 
 
+def test_only_display_and_visibility_hide_text():
+    for style in ("backface-visibility:hidden", "content-visibility:auto", "visibility:inherit", "visibility: initial",
+                  "display:none; display:block", "color:red;/* display:none */"):
+        assert html.render(f"<p style='{style}'>text") == "text"
+    for style in ("color:red; Visibility : hidden", "display:none !important;display:block", "visibility:collapse"):
+        assert html.render(f"<p style='{style}'>text") == ""
+    assert html.render("<div style='visibility:hidden'>a<b style='visibility:inherit'>b</b><i style='visibility:visible'>c") == "c"
+
+
 def test_permutation_is_one_to_one():
     for total in (1, 2, 3, 100, 1000):
         assert sorted(sharding.permute(np.arange(total), total, seed=5)) == list(range(total))

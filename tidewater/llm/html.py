@@ -55,6 +55,8 @@ _TAG = re.compile(
     r"<!--.*?(?:--!?>|\Z)|<[!?][^>]*>|"
     r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(?:>|\Z)", re.S)
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)\s*(!\s*important)?")
+_STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -190,12 +192,13 @@ def _is_shown(element: Element, shown: bool) -> bool | None:
         return shown
     if element.attribute("hidden") is not None:
         return None
-    style = (element.attribute("style") or "").lower().replace(" ", "")
-    if "display:none" in style:
+    style: dict[str, tuple[str, str]] = {}
+    for name, value, important in _DECLARATION.findall(_STYLE_COMMENT.sub("", (element.attribute("style") or "").lower())):
+        if important or not style.get(name, ("", ""))[1]:
+            style[name] = value, important
+    if style.get("display", ("",))[0] == "none":
         return None
-    if "visibility:" in style:
-        return "visibility:visible" in style
-    return shown
+    return {"visible": True, "initial": True, "hidden": False, "collapse": False}.get(style.get("visibility", ("",))[0], shown)
 
 
 def _cells(table: Element, shown: bool) -> Iterator[tuple[Element, bool]]:
