@@ -114,6 +114,21 @@ def test_disguised_words_are_read():
     assert model.score("you i d i o t") == model.score("1d10t") == 0.9 and model.score(None) == model.score("ok") == 0
 
 
+def test_spaced_and_stretched_words_are_read_in_sentences():
+    # Made-up insults in disguise, and clean words that look alike.
+    counts = np.zeros(28 ** 3)
+    for word in ["idiot", "moron", "you", "a", "go", "closer"] * 50:
+        n = np.concatenate([[0, 0], toxicity.letter_numbers(word), [0]])
+        np.add.at(counts, (n[:-2] * 28 + n[1:-1]) * 28 + n[2:], 1)
+    model = toxicity.ToxicityModel(toxicity.Speller(counts.reshape(28, 28, 28)),
+                                   {"idiot$": 0.9, "moron$": 0.9, "moro": 0.9, "ass$": 0.9, "loser$": 0.9})
+    for text in ("an i d i o t.", "i d i o t, go", "a m o r o n", "y o u  i d i o t", "'i d i o t'", "(i d i o t)", "a s s",
+                 "m o r o n s", "i d  i o t", "iddiioott", "morron", "asss"):
+        assert model.score(text) == 0.9, text
+    for text in ("c l o s e r", "as", "1 2 3 4", "a b c", "good"):
+        assert model.score(text) == 0, text
+
+
 def test_similar_vectors_equal_brute_force(spark):
     random = np.random.default_rng(1)
     base = random.standard_normal((40, 16))

@@ -40,15 +40,20 @@ LOOKALIKES = {
 #: Bits for reading a sign as a letter, for leaving out a sign with or without such a
 #: letter, and for reading a repeated letter as one.
 LOOKALIKE_BITS, LOST_LETTER_BITS, DROPPED_BITS, REPEAT_BITS = 1.0, 14.0, 4.0, 0.5
+#: Bits that reading a known toxic word among spaced letters may cost more than the best
+#: reading, and letters beside it that are read with it.
+KNOWN_WORD_BITS, LETTERS_BESIDE = 5.0, 12
 #: Words that a task remembers; beyond that it starts anew.
 MOST_WORDS = 300_000
 
 _LETTERS = 28  # border of a word, a-z, any other letter
-_SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+(€£¡])(?:[ .*_-]{1,2}(?:[^\W_]|[@$!|+(€£¡])){3,}(?!\S)")
-_GAPS = re.compile(r"[ .*_-]+")
+#: Three or more single letters or signs with gaps between them.
+_SPACED = re.compile(r"(?<![^\W_])(?<![^\W_]['’])(?:[^\W_]|[@$!|+(€£¡])(?:[\s.*_-]{1,3}(?:[^\W_]|[@$!|+(€£¡])(?![^\W_])){2,}")
+_GAPS = re.compile(r"([\s.*_-]+)")
 #: Signs that may be letters are left at the ends, but not when they are doubled at the end.
 _EDGES_BUT_SIGNS = re.compile(r"^[^\w@$!|+€£¡]+|(?:[^\w@$]|(?<=[@$])[@$]|[@$](?=[@$]))+$")
 _REPEATED = re.compile(r"(.)\1\1")
+_DOUBLED = re.compile(r"(.)\1")
 
 
 def _letter_classes() -> np.ndarray:
@@ -99,8 +104,12 @@ class Speller:
         chance = (counts + 4 * after_one[None]) / (counts.sum(axis=2, keepdims=True) + 4)
         self.bits = (-np.log2(chance)).tolist()
 
-    def decode(self, word: str) -> str:
-        """The likeliest letters behind ``word``."""
+    def decode(self, word: str, borders: bool = False) -> str:
+        """The likeliest letters behind ``word``; with ``borders``, it may be several words, parted by blanks."""
+        return self.read(word, borders)[1]
+
+    def read(self, word: str, borders: bool = False) -> tuple[float, str]:
+        """The bits that :meth:`decode` spends on ``word``, and what it reads."""
         # For each last two letters read so far: the bits spent and the letters.
         paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
         before = ""
@@ -123,8 +132,12 @@ class Speller:
                 for state, bits, letters in steps:
                     if state not in after or bits < after[state][0]:
                         after[state] = bits, letters
+            if borders:
+                bits, letters = min((spent + self.bits[a][b][0], read) for (a, b), (spent, read) in after.items())
+                if (0, 0) not in after or bits < after[0, 0][0]:
+                    after[0, 0] = bits, letters + " "
             paths, before = after, char
-        return min((spent + self.bits[a][b][0], read) for (a, b), (spent, read) in paths.items())[1]
+        return min((spent + self.bits[a][b][0] * bool(a or b), read) for (a, b), (spent, read) in paths.items())
 
     def restored(self, word: str) -> str:
         """``word`` without the signs around it; decoded if it mixes letters and signs or repeats them."""
@@ -146,7 +159,19 @@ def _passage_key(text: str) -> int:
 
 
 def _spaced_words(text: str) -> list[str]:
-    return [_GAPS.sub("", found) for found in _SPACED.findall(text)]
+    """Runs of spaced letters without their gaps, and their parts between gaps wider than the narrowest."""
+    runs = []
+    for found in _SPACED.findall(text):
+        letters, gaps = _GAPS.split(found)[::2], _GAPS.split(found)[1::2]
+        narrow = min(map(len, gaps))
+        parts = "".join(letter + " " * (len(gap) > narrow) for letter, gap in zip(letters, [*gaps, ""])).split()
+        runs += dict.fromkeys(["".join(letters), *parts])
+    return [run for run in runs if len(run) > 2 and any(map(str.isalpha, run))]
+
+
+def _stretched(feature: str) -> str:
+    """A pattern of the word or beginning ``feature`` with any of its letters written more often."""
+    return "".join(re.escape(run[0][0]) + f"{{{len(run[0])},}}" for run in re.finditer(r"([^$])\1*", feature)) + "$" * feature.endswith("$")
 
 
 class ToxicityModel:
@@ -160,6 +185,40 @@ class ToxicityModel:
     def __init__(self, speller: Speller, chances: dict[str, float], alone: dict[str, float] | None = None):
         self.speller, self.chances, self.alone = speller, chances, alone or {}
         self.harmless: set[str] = set()
+        self.stretched = [(re.compile(_stretched(feature)), chance, feature.rstrip("$")) for feature, chance in self.chances.items()]
+        self.longest = max(map(len, self.chances), default=0)
+        self.any_stretched = re.compile("|".join(pattern.pattern for pattern, *_ in self.stretched) or r"(?!)")
+
+    def _chance(self, word: str) -> float:
+        return max((self.chances.get(f, 0.0) for f in _features(word)), default=0.0)
+
+    def _unstretched(self, word: str) -> tuple[float, str]:
+        """The toxic word or beginning that ``word`` is with some letters written too often, after its chance."""
+        if not _DOUBLED.search(word) or not self.any_stretched.match(word):
+            return 0.0, word
+        return max((chance, known) for pattern, chance, known in self.stretched if pattern.match(word))
+
+    def _spaced(self, run: str) -> dict[str, float]:
+        """Toxic words in letters that were spaced out, with their chances.
+
+        Where words end is part of the reading.  A known word counts too if
+        reading it costs little more than the best reading of the letters around it.
+        """
+        run = _EDGES_BUT_SIGNS.sub("", run)
+        found = {word: chance for word in self.speller.decode(run, borders=True).split() if (chance := self._chance(word))}
+        letters = run if run.isalpha() else self.speller.decode(run)
+        for start in range(len(letters)):
+            for end in range(min(start + self.longest, len(letters)), start + 2, -1):
+                word = letters[start:end]
+                whole = word + "$" in self.chances
+                if not whole and word not in self.chances or any(word in other for other in found):
+                    continue
+                before, after = letters[max(0, start - LETTERS_BESIDE):start], letters[end:end + LETTERS_BESIDE]
+                parts = (before, word, after) if whole else (before, word + after)
+                if (sum(self.speller.read(part, borders=True)[0] for part in parts)
+                        <= self.speller.read(before + word + after, borders=True)[0] + KNOWN_WORD_BITS):
+                    found[word] = self._chance(word)
+        return found
 
     def toxic_words(self, text: str | None) -> dict[str, float]:
         """The restored words of ``text`` that may make it toxic, with their chances."""
@@ -167,14 +226,15 @@ class ToxicityModel:
         words = {}
         for written in set(lowered.split()).difference(self.harmless):
             word = self.speller.restored(written)
-            if chance := max((self.chances.get(f, 0.0) for f in _features(word)), default=0.0):
+            chance = self._chance(word)
+            if not chance:
+                chance, word = self._unstretched(_EDGES_BUT_SIGNS.sub("", written))
+            if chance:
                 words[word] = chance
             else:
                 self.harmless.add(written)
         for written in _spaced_words(lowered):
-            word = self.speller.decode(written)
-            if chance := self.chances.get(word + "$", 0.0):
-                words[word] = chance
+            words |= self._spaced(written)
         if len(self.harmless) > MOST_WORDS:
             self.harmless = set()
         return words
