@@ -151,6 +151,16 @@ def test_near_duplicates(spark):
     assert found == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 8}
 
 
+def test_signature_places_with_shingles_keep_their_own():
+    sampler = near_duplicates.Sampler()
+    found = np.random.default_rng(4).integers(0, 1 << 32, 5000, dtype=np.uint32)
+    places = near_duplicates._mixed(found, 5) % np.uint64(sampler.places)
+    # Without the shingles of one place, only the band of that place changes.
+    left = found[places != 0]
+    whole, part = (sampler.bands(np.unique(s), np.ones(len(np.unique(s)))) for s in (found, left))
+    assert (whole != part).tolist() == [True] + [False] * (near_duplicates.BANDS - 1)
+
+
 def test_near_copies_in_a_large_family_stay_together(spark):
     # Made-up texts; a third of them are one text with two words changed in each.
     random, rows = np.random.default_rng(2), []

@@ -109,14 +109,15 @@ class Sampler:
     """Signatures by improved consistent weighted sampling.
 
     Each shingle falls into one place of the signature, and each place keeps the
-    shingle that the sampling picks among its own.  Places without shingles take
-    what another place has, in an order of its own.
+    shingle that the sampling picks among its own.  Only places without shingles
+    take what another place has, in an order of their own.
     """
 
     def __init__(self) -> None:
         self.places = BANDS * BAND_ROWS
         random = np.random.default_rng(7)
-        self.order = np.array([random.permutation(self.places) for _ in range(self.places)])
+        orders = [random.permutation(self.places) for _ in range(self.places)]
+        self.order = np.array([[place, *order[order != place]] for place, order in enumerate(orders)])
 
     def bands(self, found: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """One hash per band of the signature of a weighted set."""
