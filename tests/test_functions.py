@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import (batch_time, json_text, last_segment, lenient_amount, lenient_int,
                                  md5_concat, parent_folder, parse_object, scalar_text,
                                  short_us_date, strict_cast, surrogate_key, variant_struct)
-from tidewater.functions.json import text_scalar_as_written, text_struct, top_level_keys
+from tidewater.functions.json import text_scalar, text_scalar_as_written, text_struct, top_level_keys
 
 
 def one(df):
@@ -40,6 +40,23 @@ def test_non_objects_parse_to_null(spark):
         [True, True, True, True]
 
 
+def test_only_whole_objects_parse(spark):
+    good = ['{"u":1}', ' {"u":1}\r\n', '{"u":"\\/x"}', "{}"]
+    bad = ['{"u":1} {"u":2}', '{"u":1} junk }', "{'u':1}", '{"u":1}] {}', '{"u":1},{"u":2}', '{"u":1}}', "null", "1",
+           '{"u":NaN}', '{u:1}', '{"u":1,}']
+    df = spark.createDataFrame([(t,) for t in good + bad], "j string")
+    got = df.select("j", parse_object(F.col("j"), text_struct({"u": None})).isNotNull(),
+                    top_level_keys(F.col("j")).isNotNull()).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == {t: (t in good, t in good) for t in good + bad}
+
+
+def test_text_that_begins_like_json_stays(spark):
+    df = spark.createDataFrame([('{"a": {"s": "[q]", "t": "{}", "o": {"x": 1}, "l": [1], "n": 5}}',)], "j string")
+    p = df.select("j", parse_object(F.col("j"), text_struct({"a": dict.fromkeys("stoln")})).alias("p"))
+    got = p.select(*[text_scalar(F.col("p.a")[k], F.col("j"), "a", k) for k in "stoln"]).first()
+    assert tuple(got) == ("[q]", "{}", None, None, "5")
+
+
 def test_numbers_as_written(spark):
     raw = '{"units": 3.0, "amt": 100.10, "code": "0450", "big": 12345678.9, "d": "[x]", "o": [1]}'
     df = spark.createDataFrame([(raw,)], "j string")

@@ -7,65 +7,14 @@ import hashlib
 import json
 
 import pytest
-from pyspark.sql import functions as F
+from recorded import PAGES, RUN1, RUN2, body, page, recorded_run
 
 from tidewater.plans import social as S
-from tidewater.sources import envelopes as E
-
-PAGES = ("fetch_id bigint, run_at timestamp_ntz, fetched_at timestamp_ntz, user_id string, "
-         "person_id string, account_id string, endpoint string, report_date date, page_num int, "
-         "page_token string, url string, body string")
-RUN1 = dt.datetime(2026, 10, 13, 2)
-RUN2 = dt.datetime(2026, 10, 14, 2)
-
-
-def body(elements=None, token=None, **extra):
-    out = dict(extra)
-    if elements is not None:
-        out["elements"] = elements
-    if token is not None:
-        out["metadata"] = {"nextPageToken": token}
-    return json.dumps(out)
-
-
-def creative(n):
-    return {"id": f"urn:li:sponsoredCreative:{n}", "campaign": "urn:li:sponsoredCampaign:30",
-            "intendedStatus": "ACTIVE"}
-
-
-def page(fid, endpoint, token, content, account="500", run=RUN2, minute=0, day=None):
-    return (fid, run, run + dt.timedelta(minutes=minute), "usr-1", "per-1", account, endpoint, day,
-            None, token, f"https://api.test/rest/{endpoint}?p={token}", content)
 
 
 @pytest.fixture
 def pages(spark):
-    rows = [
-        # Account discovery: one data page, one page with no elements key.
-        page(1, "adAccounts", None, body([{"id": 500, "name": "A"}], token="a1"), account=None),
-        page(2, "adAccounts", "a1", body(paging={}), account=None),
-        # A three-page chain of creatives; page 0 was answered twice.
-        page(10, "creatives", None, body([creative(1), creative(2)], token="t1")),
-        page(11, "creatives", None, body([creative(9)], token="zz"), minute=5),
-        page(12, "creatives", "t1", body([creative(3)], token="t2")),
-        page(13, "creatives", "t2", body([creative(4)])),
-        # Campaigns: the second page points back at its own token.
-        page(20, "adCampaigns", None, body([{"id": 30, "campaignGroup": "urn:li:g:7"}], token="c1")),
-        page(21, "adCampaigns", "c1", body([{"id": 31}], token="c1")),
-        # Campaign groups: the next page never arrived.
-        page(30, "adCampaignGroups", None, body([{"id": 7}], token="g9")),
-        # Reports: a success, an empty restatement, an error and no answer.
-        page(40, "adAnalytics", None, body([{"pivotValue": "urn:li:sponsoredCreative:1",
-                                              "impressions": 5, "costInUsd": "1.5"}]),
-             run=RUN1, day=dt.date(2026, 10, 1)),
-        page(41, "adAnalytics", None, body([]), day=dt.date(2026, 10, 1)),
-        page(42, "adAnalytics", None, body([{"pivotValue": "urn:li:sponsoredCreative:2",
-                                              "impressions": 7}]), run=RUN1, day=dt.date(2026, 10, 2)),
-        page(43, "adAnalytics", None, body(code="TOO_MANY_REQUESTS"), day=dt.date(2026, 10, 2)),
-        page(44, "adAnalytics", None, None, day=dt.date(2026, 10, 3)),
-        page(45, "adAnalytics", None, "<html>busy</html>", day=dt.date(2026, 10, 4)),
-    ]
-    return spark.createDataFrame(rows, PAGES)
+    return spark.createDataFrame(recorded_run(), PAGES)
 
 
 def test_classify(spark, pages):
@@ -92,11 +41,11 @@ def test_chains_and_failures(spark, pages):
 
 
 def test_envelopes_and_markers(spark, pages):
-    accounts = S.entity_envelopes(pages, "adAccounts").collect()
+    accounts = S.entity_envelopes(S.reached_pages(pages, "adAccounts")).collect()
     assert sorted((r.account_id, r.entity_id, r.json_payload == S.MARKER_PAYLOAD)
                   for r in accounts) == [("", "", True), ("500", "", False)]
     assert accounts[0].user_hash == hashlib.md5(b"usr-1").hexdigest()
-    cr = S.entity_envelopes(pages, "creatives").collect()
+    cr = S.creative_envelopes(S.reached_pages(pages, "creatives")).collect()
     assert sorted(r.creative_id for r in cr) == ["1", "2", "3", "4"]
     assert all(r.entity_id.startswith("urn:li:sponsoredCreative:") for r in cr)
 
@@ -114,95 +63,48 @@ def test_restatement_replaces_and_clears_slices(spark, pages):
     assert [(r.creative_id, r.impressions) for r in fact] == [("2", 7)]
 
 
-def test_entity_current_and_grid(spark, pages):
+def test_entity_current(spark, pages):
     ents = {(r.entity_type, r.entity_id): r for r in S.entity_current(pages).collect()}
     assert ents[("creative", "3")].parent_id == "30"
     assert ents[("campaign", "30")].parent_id == "7"
     assert ents[("account", "500")].account_id == "500"
-    grid = S.report_request_grid(pages, lookback_days=2).collect()
-    assert sorted(r.report_date for r in grid) == [dt.date(2026, 10, 12), dt.date(2026, 10, 13)]
-    assert grid[0].slice_name.endswith(f":500:facts-creatives:{grid[0].report_date}:"
-                                       f"{grid[0].report_date}")
-    assert S.report_request_grid(pages, lookback_days=0).count() == 0
-
-
-def test_envelope_round_trip(spark, pages, workdir):
-    rows = S.extract_run(pages)
-    E.land_run(rows, workdir, S.cleared_slices(pages, RUN2))
-    back = E.read_envelopes(spark, workdir)
-    cols = ["folder", *E.FIELDS]
-    written = rows.select(*cols).fillna("", subset=E.FIELDS[:-1])
-    assert sorted(map(tuple, back.select(*cols).collect()), key=str) == \
-        sorted(map(tuple, written.collect()), key=str)
-
-
-def test_content_lookup_fetches_each_url_once(spark, pages):
-    with_content = [r for r in pages.collect()]
-    extra = spark.createDataFrame(
-        [page(60, "creatives", None, body([{**creative(5), "content": {"reference": "urn:li:share:77"}},
-                                           {**creative(6), "content": {"reference": "urn:li:share:77"}},
-                                           {**creative(7), "content": {
-                                               "reference": "urn:li:adInMailContent:88"}}]),
-              run=RUN1),
-         page(61, "adAccounts", None, body([{"id": 500}]), account=None, run=RUN1)], PAGES)
-    all_pages = spark.createDataFrame(with_content, PAGES).unionByName(extra)
-    # A stand-in transport that echoes the URL it was asked for.
-    got = {r.creative_id: r for r in
-           S.lookup_content(all_pages, transport=lambda url: f"content of {url}").collect()}
-    assert got["5"].content_kind == "post" and got["5"].lookup_url.endswith("/posts/urn%3Ali%3Ashare%3A77")
-    assert got["7"].lookup_url.endswith("/adInMailContents/88") and got["7"].fetched
-    assert got["5"].content == got["6"].content
-    assert got["1"].content_urn is None and not got["1"].fetched
-
-
-def test_search_request_table(spark):
-    reports = spark.createDataFrame([("f", "p1", "100", "a", "{}"), ("g", "p1", "100", "b", "{}")],
-                                    "sourcefile string, personid string, accountid string, "
-                                    "adid string, json_payload string")
-    endpoints = spark.createDataFrame(
-        [("search.ads", "search", "ads", "ads", "dims", True, None, None, True),
-         ("search.x", "search", "x", "x", "facts", False, None, None, False),
-         ("li.creatives", "linkedin", "creatives", "creatives", "dims", True, 100, None, True)],
-        "endpoint_key string, platform string, endpoint string, entity string, kind string, "
-        "paged boolean, page_size int, filter_values array<string>, wired boolean")
-    rows = S.search_request_table(reports, reports, endpoints).collect()
-    assert [(r.account_id, r.endpoint_key, r.folder) for r in rows] == [("100", "search.ads", "dims/ads")]
-
-
-def test_extract_run_skips_unwired_endpoints(spark, pages):
-    catalogue = spark.createDataFrame(
-        [("li.accounts", "linkedin", "adAccounts", "accounts", "dims", True, 100, None, True),
-         ("li.creatives", "linkedin", "creatives", "creatives", "dims", True, 100, None, False),
-         ("li.campaigns", "linkedin", "adCampaigns", "campaigns", "dims", True, 100, None, True)],
-        "endpoint_key string, platform string, endpoint string, entity string, kind string, "
-        "paged boolean, page_size int, filter_values array<string>, wired boolean")
-    folders = {r.folder for r in S.extract_run(pages, RUN2, catalogue).select("folder").distinct()
-               .collect()}
-    assert folders == {"dims/accounts", "dims/campaigns"}
-
-
-def test_a_second_run_of_a_day_keeps_other_accounts(spark, pages, workdir):
-    rows = S.entity_envelopes(pages, "creatives").filter("account_id = '500'")
-    other = rows.withColumn("account_id", F.lit("501"))
-    for run in (rows, other, other):
-        E.land_envelopes(run, workdir, "dims/creatives")
-    landed = E.read_envelopes(spark, workdir)
-    assert rows.count() > 0
-    assert {r["account_id"]: r["count"] for r in landed.groupBy("account_id").count().collect()} == {
-        "500": rows.count(), "501": rows.count()}
-
-
-def test_a_run_with_only_empty_reports_clears_its_slices(spark, workdir):
-    # Made-up answers: the first run reports one creative, the second has nothing for that day.
-    day = dt.date(2026, 10, 1)
-    found = [{"pivotValue": "urn:li:sponsoredCreative:1", "impressions": 5}]
-    rows = [page(i, "adAccounts", None, body([{"id": 500}]), account=None, run=run)
-            for i, run in ((1, RUN1), (2, RUN2))]
-    rows += [page(3, "adAnalytics", None, body(found), run=RUN1, day=day),
-             page(4, "adAnalytics", None, body([]), run=RUN2, day=day)]
-    recorded = spark.createDataFrame(rows, PAGES)
-    reports = []
-    for run in (RUN1, RUN2):
-        E.land_run(S.extract_run(recorded, run), workdir, S.cleared_slices(recorded, run))
-        reports.append(E.read_envelopes(spark, workdir).filter("folder = 'facts/creatives'").count())
-    assert reports == [1, 0]
+
+
+def report(fid, run, day, conversions, minute=0, impressions=1):
+    elements = [{"pivotValue": f"urn:li:sponsoredCreative:{i}", "impressions": impressions,
+                 "externalWebsiteConversions": n} for i, n in enumerate(conversions)]
+    return page(fid, "adAnalytics", None, body(elements), run=run, minute=minute, day=day)
+
+
+def test_restated_slices(spark):
+    day = lambda n: dt.date(2026, 10, n)
+    run3 = RUN2 + dt.timedelta(days=1)
+    rows = [report(1, RUN1, day(1), [1, 2]), report(2, RUN2, day(1), [9]), report(3, run3, day(1), [2, 4, 1], impressions=2),
+            report(4, RUN1, day(2), [1]), report(5, run3, day(2), [1]),
+            # The earlier of two answers counts, and an error says nothing about a slice.
+            report(6, RUN1, day(3), [5]), report(7, RUN2, day(3), [5]), report(8, RUN2, day(3), [7], minute=1),
+            page(9, "adAnalytics", None, body(code=1), run=run3, day=day(3)),
+            # Equal records count as equal in any order, of records and of keys.
+            page(10, "adAnalytics", None, '{"elements": [{"a": 1, "b": 2}, {"c": 3}]}', run=RUN1, day=day(4)),
+            page(11, "adAnalytics", None, '{"elements": [{"c": 3}, {"b": 2, "a": 1}]}', run=RUN2, day=day(4)),
+            page(12, "adAnalytics", None, body(), run=RUN1, day=day(5)), report(13, RUN2, day(5), [3])]
+    got = sorted(map(tuple, S.restated_slices(spark.createDataFrame(rows, PAGES)).collect()))
+    assert got == [("500", day(1), 3, 2, 3, 4, 4), ("500", day(5), 2, 0, 1, 1, 3)]
+
+
+def test_conversion_maturity(spark):
+    run3 = RUN2 + dt.timedelta(days=1)
+    old, new = dt.date(2026, 10, 1), dt.date(2026, 10, 2)
+    rows = [report(1, RUN1, old, [2]), report(2, RUN2, old, [1, 2]), report(3, run3, old, [3]),
+            report(4, RUN2, new, [0]), report(5, run3, new, [4]), report(6, RUN1, dt.date(2026, 9, 1), [8])]
+    got = sorted(map(tuple, S.conversion_maturity(spark.createDataFrame(rows, PAGES)).collect()))
+    assert got == [(12, 2, 2, 2, 7, 2.5), (13, 1, 0, 3, 3, 0.0)]
+
+
+def test_campaign_performance(spark, pages):
+    daily = spark.createDataFrame([("500", "1", dt.date(2026, 10, 1), 5, 1, 1.5, 2), ("500", "3", dt.date(2026, 10, 1), 7, None, 0.5, 1),
+                                   ("500", "99", dt.date(2026, 10, 1), 1, 1, None, None)],
+                                  "account_id string, creative_id string, report_date date, impressions long, clicks long, "
+                                  "cost_in_usd double, external_website_conversions long")
+    got = {r.campaign_id: tuple(r)[3:] for r in S.campaign_performance(daily, S.entity_current(pages)).collect()}
+    assert got == {"30": (2, 12, 1, 2.0, 3), None: (1, 1, 1, None, None)}

@@ -36,15 +36,19 @@ def variant_struct(fields: dict) -> StructType:
     return StructType(out)
 
 
-def looks_like_object(text: Column) -> Column:
-    """Whether nothing but JSON white space stands around a pair of braces."""
-    return text.rlike(r"\A[ \t\r\n]*\{") & text.rlike(r"\}[ \t\r\n]*\z")
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
-    """Parse a JSON object column once.  Non-objects and bad text give NULL."""
-    return F.when(looks_like_object(text), F.from_json(
-        text, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}))
+    """Parse a JSON object column once.  Anything but exactly one object gives NULL.
+
+    Spark's parser stops at the end of the first value.  The text is therefore parsed as
+    the first of two members of an array; junk after the object, or a second object,
+    breaks the array or changes its length.
+    """
+    members = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), _STRICT)
+    # The lambda names the parsed array, so that it is parsed once though it is used twice.
+    return F.transform(F.array(members), lambda m: F.when(F.size(m) == 2, F.get(m, F.lit(0))))[0]
 
 
 def variant_kind(v: Column) -> Column:
@@ -110,13 +114,19 @@ def _looks_like_container(leaf: Column) -> Column:
     return leaf.startswith("{") | leaf.startswith("[")
 
 
-def text_scalar(leaf: Column) -> Column:
-    """Scalar text of a string leaf; objects and arrays give NULL.
+def text_scalar(leaf: Column, raw: Column, *path: str) -> Column:
+    """Scalar text of the string leaf at ``path`` of ``raw``; objects and arrays give NULL.
 
-    Used where a value is never a string starting with ``{`` or ``[``
-    (identifiers, dates, enum values, metrics).
+    Only a leaf that starts like an object or array is looked up again with its type,
+    since it may be a string as well.
     """
-    return F.when(~_looks_like_container(leaf), leaf)
+    schema = None
+    for name in reversed(path):
+        schema = {name: schema}
+    typed = F.from_json(raw, variant_struct(schema))
+    for name in path:
+        typed = typed[name]
+    return F.when(_looks_like_container(leaf), scalar_text(typed)).otherwise(leaf)
 
 
 def member_is_container(raw: Column, key: str) -> Column:
@@ -131,12 +141,12 @@ def text_scalar_as_written(leaf: Column, raw: Column, key: str) -> Column:
 
     Strings keep their value (even one starting with ``[``), numbers keep
     the digits of the source line (``3.0`` stays ``3.0``), and objects and
-    arrays give NULL.  The raw line is only searched when the leaf looks like
-    a number or a container, so most values cost nothing extra.
+    arrays give NULL.  The raw line is only searched when the leaf looks like a
+    container or a number with a point or exponent: whole numbers are as written.
     """
     same_value = lambda token: token.try_cast("double") == leaf.try_cast("double")
     token = F.get(F.filter(raw_number_tokens(raw, key), same_value), F.lit(0))
-    looks_numeric = leaf.rlike(r"^-?[0-9]")
+    looks_numeric = leaf.rlike(r"^-?[0-9]+[.eE]")
     return (F.when(looks_numeric & token.isNotNull(), token)
             .when(_looks_like_container(leaf) & member_is_container(raw, key), F.lit(None))
             .otherwise(leaf))
@@ -160,4 +170,4 @@ def elements_of(body: Column) -> Column:
 
 def top_level_keys(text: Column) -> Column:
     """Unescaped top-level keys of a JSON object; NULL for anything else."""
-    return F.when(looks_like_object(text), F.json_object_keys(text))
+    return F.when(parse_object(text, StructType()).isNotNull(), F.json_object_keys(text))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import (json_text, last_segment, md5_concat, parse_object, scalar_text,
                                  strict_cast, variant_struct)
-from tidewater.functions.json import text_scalar, text_struct, top_level_keys
+from tidewater.functions.json import text_scalar, text_struct
 from tidewater.operators.merge import merge_into
 from tidewater.operators.quality import ModelChecks, constant_check, numeric_type_failures, run_checks
 from tidewater.operators.sinks import read_stored, store_and_reload
@@ -104,17 +104,19 @@ def fact(reports: DataFrame) -> DataFrame:
     """
     p = parse_object(F.col("json_payload"), REPORT_SCHEMA)
     rows = without_no_data(reports).select(
-        "sourcefile", "personid", "accountid", "adid", p.alias("p"))
+        "sourcefile", "personid", "accountid", "adid", "json_payload", p.alias("p"))
+    raw = F.col("json_payload")
     grouped = rows.select(
         "sourcefile", "personid", "accountid",
-        text_scalar(F.col("p.campaign.id")).alias("campaignid"),
-        last_segment(text_scalar(F.col("p.adGroup.baseAdGroup")), "/").alias("adgroupid"),
+        text_scalar(F.col("p.campaign.id"), raw, "campaign", "id").alias("campaignid"),
+        last_segment(text_scalar(F.col("p.adGroup.baseAdGroup"), raw, "adGroup", "baseAdGroup"), "/")
+        .alias("adgroupid"),
         F.col("p.metrics.interactionEventTypes").alias("interactioneventtypes"),
-        text_scalar(F.col("p.segments.date")).alias("date"),
-        text_scalar(F.col("p.segments.device")).alias("device"),
-        text_scalar(F.col("p.segments.adNetworkType")).alias("adnetworktype"),
+        text_scalar(F.col("p.segments.date"), raw, "segments", "date").alias("date"),
+        text_scalar(F.col("p.segments.device"), raw, "segments", "device").alias("device"),
+        text_scalar(F.col("p.segments.adNetworkType"), raw, "segments", "adNetworkType").alias("adnetworktype"),
         "adid",
-        *[strict_cast(text_scalar(F.col("p.metrics")[key]), t, key).alias(col)
+        *[strict_cast(text_scalar(F.col("p.metrics")[key], raw, "metrics", key), t, key).alias(col)
           for col, key, t in REPORT_METRICS],
     )
     aggs = []
@@ -142,7 +144,7 @@ def object_attributes(objects: DataFrame) -> DataFrame:
         "sourcefile", "personid", "accountid", "adid", "json_payload", p.alias("p")).select(
         "sourcefile", "personid", "accountid", "adid", "json_payload",
         scalar_text(F.col("p.msg")).alias("msg"),
-        top_level_keys(F.col("json_payload")).isNotNull().alias("is_object"),
+        F.col("p").isNotNull().alias("is_object"),
         scalar_text(a["status"]).alias("status"),
         ad_type.alias("type"),
         F.when(ad_type == "EXPANDED_TEXT_AD", json_text(a["ad"]["expandedTextAd"]))

@@ -1,6 +1,6 @@
-"""Social-ads extraction: recorded API responses to landed envelopes.
+"""Social-ads extraction: API responses to envelopes, entities and daily facts.
 
-The extractor's requests and responses are tables here.  Every response row
+Requests and responses are tables here.  Every response row
 is classified once (error, data, empty, no-data marker), duplicate answers
 to one request are reduced to the earliest, page chains are followed with
 :func:`tidewater.operators.paging.follow_chains`, and each reached page is
@@ -8,24 +8,21 @@ exploded into one envelope row per element::
 
     user_hash, person_id, account_id, entity_id, url, json_payload
 
-Envelopes are landed as tab-separated text under ``dims/<entity>`` and
-``facts/<entity>``; daily report slices are replaced per account and day.
+:mod:`tidewater.plans.requests` builds the requests, :mod:`tidewater.plans.landing`
+stores the answers, and :mod:`tidewater.plans.content` looks up what creatives show.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
-from tidewater.functions import hash_identifier, json_text, last_segment, scalar_text, variant_struct
-from tidewater.functions.json import top_level_keys
+from tidewater.functions import (hash_identifier, json_text, last_segment, parse_object, scalar_text,
+                                 variant_struct)
 from tidewater.operators.paging import follow_chains
 from tidewater.operators.versioning import latest_per_key
 from tidewater.session import new_run_dir
-from tidewater.sources import envelopes as E
 from tidewater.sources.tables import read_table
 
 # Paged entity endpoints, their entity type and landing folder.
@@ -44,8 +41,6 @@ MARKER_PAYLOAD = '{"msg": "no data"}'
 
 REQUEST_KEY = ["run_at", "user_id", "endpoint", "account_id", "report_date", "page_token"]
 CHAIN_KEY = ["run_at", "user_id", "endpoint", "account_id"]
-ENVELOPE_COLUMNS = ["run_at", "user_hash", "person_id", "account_id", "entity_id", "url",
-                    "json_payload"]
 
 # Report element metrics: (output column, element key, integer or decimal).
 REPORT_METRICS = [
@@ -69,7 +64,7 @@ BODY_SCHEMA = StructType([
 ])
 ELEMENT_SCHEMA = variant_struct({
     "id": None, "name": None, "status": None, "intendedStatus": None, "campaignGroup": None,
-    "campaign": None, "pivotValue": None,
+    "campaign": None, "pivotValue": None, "content": {"reference": None},
     **{key: None for _, key, _ in REPORT_METRICS},
 })
 
@@ -83,9 +78,8 @@ def classify(pages: DataFrame) -> DataFrame:
     ``code`` / ``errorDetailType``), ``data`` (non-empty ``elements``),
     ``empty`` (empty ``elements``) or ``marker`` (no ``elements`` key).
     """
-    keys = top_level_keys(F.col("body"))
-    parsed = F.when(keys.isNotNull(), F.from_json("body", BODY_SCHEMA))
-    df = pages.withColumn("__keys", keys).withColumn("__p", parsed)
+    df = pages.withColumn("__p", parse_object(F.col("body"), BODY_SCHEMA)).withColumn(
+        "__keys", F.when(F.col("__p").isNotNull(), F.json_object_keys("body")))
     has_code = F.array_contains("__keys", "code")
     has_detail = F.array_contains("__keys", "errorDetailType")
     is_error = F.col("__keys").isNull() | has_code | has_detail
@@ -137,9 +131,12 @@ def walk(pages: DataFrame):
     return responses, chains
 
 
-def reached_pages(pages: DataFrame) -> DataFrame:
-    """Every non-error page reached by a chain, with its position in the chain."""
-    responses, chains = walk(pages)
+def reached_pages(pages: DataFrame, endpoint: str | None = None) -> DataFrame:
+    """Every non-error page reached by a chain, with its position in the chain.
+
+    With an ``endpoint``, only its chains are walked.
+    """
+    responses, chains = walk(pages if endpoint is None else pages.filter(F.col("endpoint") == endpoint))
     reached = chains.pages.filter(~F.col("is_error")).select("fetch_id", "page_num")
     return responses.drop("page_num").join(reached, "fetch_id")
 
@@ -164,26 +161,30 @@ def _element_id(element: Column) -> Column:
     return scalar_text(F.from_json(element, variant_struct({"id": None}))["id"])
 
 
-def entity_envelopes(pages: DataFrame, endpoint: str) -> DataFrame:
-    """Envelope rows of one paged entity endpoint, per run."""
-    reached = reached_pages(pages).filter(F.col("endpoint") == endpoint)
-    items = page_items(reached)
-    marker = F.col("__element").isNull()
-    element_id = F.coalesce(_element_id(F.col("__element")), F.lit(""))
-    payload = F.when(marker, F.lit(MARKER_PAYLOAD)).otherwise(F.col("__element"))
-    if endpoint == ACCOUNT_ENDPOINT:
-        account = F.when(marker, F.lit("")).otherwise(element_id)
-        entity = F.lit("")
-    else:
-        account = F.col("account_id")
-        entity = F.when(marker, F.lit("")).otherwise(element_id)
-    out = items.select("run_at", hash_identifier(F.col("user_id")).alias("user_hash"),
-                       "person_id", account.alias("account_id"), entity.alias("entity_id"),
-                       "url", payload.alias("json_payload"), marker.alias("__marker"))
-    if endpoint == "creatives":
-        return out.select(*ENVELOPE_COLUMNS, F.when(~F.col("__marker"), last_segment(
-            F.col("entity_id"), ":")).alias("creative_id"))
-    return out.select(*ENVELOPE_COLUMNS)
+def envelope(element: Column) -> list[Column]:
+    """The fields landed for one element of an answer; a null element is the no-data marker.
+
+    Discovered accounts name themselves; other records belong to the account asked for.
+    Report rows have no id of their own.
+    """
+    own_id = F.coalesce(_element_id(element), F.lit(""))
+    discovers = F.col("endpoint") == ACCOUNT_ENDPOINT
+    has_id = ~F.col("endpoint").isin(ACCOUNT_ENDPOINT, REPORT_ENDPOINT)
+    return [hash_identifier(F.col("user_id")).alias("user_hash"), F.col("person_id").alias("person_id"),
+            F.when(discovers, own_id).otherwise(F.col("account_id")).alias("account_id"),
+            F.when(has_id, own_id).otherwise("").alias("entity_id"), F.col("url").alias("url"),
+            F.coalesce(element, F.lit(MARKER_PAYLOAD)).alias("json_payload")]
+
+
+def entity_envelopes(reached: DataFrame) -> DataFrame:
+    """Envelope rows of reached pages, per run."""
+    return page_items(reached).select("run_at", *envelope(F.col("__element")))
+
+
+def creative_envelopes(reached: DataFrame) -> DataFrame:
+    """Envelope rows of reached creative pages with the number that ends each creative's URN."""
+    number = F.when(F.col("entity_id") != "", last_segment(F.col("entity_id"), ":"))
+    return entity_envelopes(reached).select("*", number.alias("creative_id"))
 
 
 # ---------------------------------------------------------------------- reports
@@ -196,11 +197,7 @@ def report_responses(pages: DataFrame) -> DataFrame:
 def report_envelopes(responses: DataFrame) -> DataFrame:
     """Report rows of non-error responses: one per element, or a marker row."""
     items = page_items(responses.filter(~F.col("is_error")))
-    marker = F.col("__element").isNull()
-    return items.select(
-        "run_at", "report_date", hash_identifier(F.col("user_id")).alias("user_hash"),
-        "person_id", "account_id", F.lit("").alias("entity_id"), "url",
-        F.when(marker, F.lit(MARKER_PAYLOAD)).otherwise(F.col("__element")).alias("json_payload"))
+    return items.select("run_at", "report_date", *envelope(F.col("__element")))
 
 
 def creative_report(pages: DataFrame) -> DataFrame:
@@ -221,18 +218,6 @@ def restated_responses(pages: DataFrame) -> DataFrame:
     return restated_responses_of(classify(pages.filter(F.col("endpoint") == REPORT_ENDPOINT)))
 
 
-def land_report_slices(responses: DataFrame, root: str, folder: str = REPORT_FOLDER) -> None:
-    """Land the newest successful answer of every slice in ``responses``.
-
-    Landing all runs at once leaves the state that landing them one by one in
-    run order would: each slice holds its newest non-error answer, a newest
-    empty answer clears the slice, and errors replace nothing.
-    """
-    chosen = restated_responses_of(responses)
-    cleared = chosen.filter(F.col("cls") == "empty").select("account_id", "report_date")
-    E.land_slices(report_envelopes(chosen), root, folder, cleared)
-
-
 def report_restatement(pages: DataFrame) -> DataFrame:
     """Landed report slices after absorbing late corrections.
 
@@ -270,34 +255,36 @@ def creative_daily_fact(restated: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------- entities
 
-def entity_current(pages: DataFrame) -> DataFrame:
-    """Latest attributes of every account, group, campaign and creative."""
-    src = paged_source(pages)
-    kind = F.col("endpoint")
-    entity_type = F.lit(None).cast("string")
-    for endpoint, (etype, _) in PAGED_ENDPOINTS.items():
-        entity_type = F.when(kind == endpoint, F.lit(etype)).otherwise(entity_type)
-    e = F.from_json("element", ELEMENT_SCHEMA)
-    parsed = src.select("*", entity_type.alias("entity_type"), e.alias("e"))
+def newest_elements(pages: DataFrame) -> DataFrame:
+    """The newest record of every account, group, campaign and creative.
+
+    ``entity_type, entity_id``, the request's ``account_id``, the parsed record ``e`` and
+    the run that returned it last.
+    """
+    kinds = F.create_map(*[F.lit(x) for endpoint, (kind, _) in PAGED_ENDPOINTS.items() for x in (endpoint, kind)])
+    parsed = paged_source(pages).select("*", kinds[F.col("endpoint")].alias("entity_type"),
+                                        F.from_json("element", ELEMENT_SCHEMA).alias("e"))
     raw_id = scalar_text(F.col("e.id"))
-    is_creative = F.col("entity_type") == "creative"
     rows = parsed.select(
-        "entity_type",
-        F.when(is_creative, last_segment(raw_id, ":")).otherwise(raw_id).alias("entity_id"),
-        F.when(F.col("entity_type") == "account", raw_id).otherwise(F.col("account_id"))
-        .alias("account_id"),
-        F.when(F.col("entity_type") == "campaign",
-               last_segment(scalar_text(F.col("e.campaignGroup")), ":"))
+        "entity_type", F.when(F.col("entity_type") == "creative", last_segment(raw_id, ":")).otherwise(raw_id).alias("entity_id"),
+        "account_id", "e", F.col("run_at").alias("last_seen_run"), "page_num", "element_index")
+    return latest_per_key(rows, ["entity_type", "entity_id"],
+                          [F.col("last_seen_run").desc(), F.col("page_num").asc(), F.col("element_index").asc()])
+
+
+def entity_current(pages: DataFrame) -> DataFrame:
+    """Latest attributes of every account, group, campaign and creative."""
+    kind = F.col("entity_type")
+    is_creative = kind == "creative"
+    return newest_elements(pages).select(
+        "entity_type", "entity_id",
+        F.when(kind == "account", F.col("entity_id")).otherwise(F.col("account_id")).alias("account_id"),
+        F.when(kind == "campaign", last_segment(scalar_text(F.col("e.campaignGroup")), ":"))
         .when(is_creative, last_segment(scalar_text(F.col("e.campaign")), ":")).alias("parent_id"),
         scalar_text(F.col("e.name")).alias("name"),
         F.when(is_creative, scalar_text(F.col("e.intendedStatus")))
         .otherwise(scalar_text(F.col("e.status"))).alias("status"),
-        F.col("run_at").alias("last_seen_run"), "page_num", "element_index")
-    latest = latest_per_key(rows, ["entity_type", "entity_id"],
-                            [F.col("last_seen_run").desc(), F.col("page_num").asc(),
-                             F.col("element_index").asc()])
-    return latest.select("entity_type", "entity_id", "account_id", "parent_id", "name", "status",
-                         "last_seen_run")
+        "last_seen_run")
 
 
 def campaign_performance(daily: DataFrame, entities: DataFrame) -> DataFrame:
@@ -312,72 +299,7 @@ def campaign_performance(daily: DataFrame, entities: DataFrame) -> DataFrame:
         F.sum("external_website_conversions").alias("conversions"))
 
 
-# ------------------------------------------------------------------- requests
-
-def discovered_accounts(pages: DataFrame) -> DataFrame:
-    """Distinct accounts found by each run's account discovery, with the
-    identity of the connection that found them."""
-    acc = entity_envelopes(pages, ACCOUNT_ENDPOINT)
-    return (acc.filter((F.col("account_id") != "") & (F.col("json_payload") != MARKER_PAYLOAD))
-            .select("run_at", "account_id", "user_hash", "person_id").distinct())
-
-
-def account_fanout(pages: DataFrame, endpoints: DataFrame) -> DataFrame:
-    """Request table of each run: discovered accounts × wired per-account endpoints."""
-    wired = endpoints.filter((F.col("platform") == PLATFORM) & F.col("wired")
-                             & (F.col("endpoint") != ACCOUNT_ENDPOINT)).select(
-        "platform", "endpoint_key", "endpoint")
-    accounts = discovered_accounts(pages).select("run_at", "account_id").distinct().withColumn(
-        "platform", F.lit(PLATFORM))
-    # The endpoint list is a fixed catalogue of a few rows; it is broadcast.
-    return accounts.join(F.broadcast(wired), "platform").select(
-        "run_at", "account_id", "endpoint_key", "endpoint")
-
-
-def report_url(base: Column, account_id: Column, day: Column) -> Column:
-    """Request URL of one account's daily creative report for one day."""
-    account_urn = F.replace(F.url_encode(F.concat(F.lit("urn:li:sponsoredAccount:"), account_id)),
-                            F.lit("+"), F.lit("%20"))
-    return F.format_string(
-        "%s/adAnalytics?q=analytics&dateRange.start.year=%d&dateRange.start.month=%d"
-        "&dateRange.start.day=%d&dateRange.end.year=%d&dateRange.end.month=%d"
-        "&dateRange.end.day=%d&timeGranularity=DAILY&accounts=%s&pivot=CREATIVE",
-        base, F.year(day), F.month(day), F.dayofmonth(day), F.year(day), F.month(day),
-        F.dayofmonth(day), account_urn)
-
-
-def report_request_grid(pages: DataFrame, lookback_days: int = 90) -> DataFrame:
-    """One report request per run, discovered account and lookback day."""
-    accounts = discovered_accounts(pages)
-    base = (pages.filter(F.col("endpoint") == ACCOUNT_ENDPOINT)
-            .groupBy("run_at").agg(F.min(F.regexp_extract("url", r"^(.*)/adAccounts", 1))
-                                   .alias("api_base")))
-    days = F.when(F.lit(lookback_days) > 0, F.sequence(
-        F.date_sub(F.to_date("run_at"), lookback_days), F.date_sub(F.to_date("run_at"), 1)))
-    grid = accounts.join(base, "run_at", "left").select(
-        "run_at", "account_id", "user_hash", "person_id", "api_base",
-        F.explode(days).alias("report_date"))
-    day_text = F.date_format("report_date", "yyyy-MM-dd")
-    slice_name = F.concat_ws(":", "user_hash", "person_id", "account_id",
-                             F.lit("facts-creatives"), day_text, day_text)
-    return grid.select("run_at", "account_id", "report_date", slice_name.alias("slice_name"),
-                       report_url(F.col("api_base"), F.col("account_id"), F.col("report_date"))
-                       .alias("url"))
-
-
-def refetch_requests(pages: DataFrame, lookback_days: int = 90) -> DataFrame:
-    """Report requests of the latest run that got no usable answer."""
-    latest_run = pages.agg(F.max("run_at").alias("run_at"))
-    grid = report_request_grid(pages, lookback_days).join(latest_run, "run_at")
-    answers = classify(pages.filter(F.col("endpoint") == REPORT_ENDPOINT)).groupBy(
-        "run_at", "account_id", "report_date").agg(
-        F.max(F.when(~F.col("is_error"), 1).otherwise(0)).alias("ok"),
-        F.count(F.lit(1)).alias("n"))
-    joined = grid.join(answers, ["run_at", "account_id", "report_date"], "left")
-    return joined.filter(F.col("ok").isNull() | (F.col("ok") == 0)).select(
-        "account_id", "report_date",
-        F.when(F.col("n").isNull(), "missing").otherwise("error").alias("reason"))
-
+# --------------------------------------------------------------------- audits
 
 def extract_errors(pages: DataFrame) -> DataFrame:
     """Failed requests and broken page chains, with the reason."""
@@ -394,299 +316,106 @@ def extract_errors(pages: DataFrame) -> DataFrame:
     return failed.unionByName(broken)
 
 
+def _total(elements: Column, key: str) -> Column:
+    """Sum of an integer metric over all elements; missing values count 0."""
+    parsed = F.transform(F.coalesce(elements, F.array().cast("array<string>")),
+                         lambda x: F.coalesce(_int_text(F.from_json(x, ELEMENT_SCHEMA)[key]), F.lit(0)))
+    return F.aggregate(parsed, F.lit(0).cast("bigint"), lambda total, x: total + x)
+
+
+def slice_answers(pages: DataFrame, *parts: Column) -> DataFrame:
+    """``account_id, report_date, run_at`` and ``parts`` of the answer that each run got for a slice.
+
+    Of several good answers in a run the earliest counts, then the smallest id.
+    """
+    ok = classify(pages.filter(F.col("endpoint") == REPORT_ENDPOINT)).filter(~F.col("is_error"))
+    named = [part.alias(f"part_{i}") for i, part in enumerate(parts)]
+    answer = F.struct("fetched_at", "fetch_id", *named)
+    return ok.groupBy("account_id", "report_date", "run_at").agg(F.min(answer).alias("answer"))
+
+
 def restated_slices(pages: DataFrame) -> DataFrame:
     """Report slices whose content changed between first and latest successful fetch."""
-    ok = dedupe_requests(classify(pages.filter(F.col("endpoint") == REPORT_ENDPOINT))).filter(
-        ~F.col("is_error"))
-    canon = F.when(F.col("is_marker"), F.array(F.lit(MARKER_PAYLOAD))).otherwise(
-        F.transform(F.coalesce("elements", F.array().cast("array<string>")),
-                    lambda x: F.to_json(F.parse_json(x))))
-    e = F.transform(F.coalesce("elements", F.array().cast("array<string>")),
-                    lambda x: F.from_json(x, ELEMENT_SCHEMA))
-    imp = F.aggregate(e, F.lit(0).cast("bigint"),
-                      lambda acc, x: acc + F.coalesce(_int_text(x["impressions"]), F.lit(0)))
-    conv = F.aggregate(e, F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(
-        _int_text(x["externalWebsiteConversions"]), F.lit(0)))
-    facts = ok.select("account_id", "report_date", "run_at", "fetched_at", "fetch_id",
-                      F.array_sort(canon).alias("content"),
-                      F.when(F.col("is_marker"), 0).otherwise(
-                          F.size(F.coalesce("elements", F.array()))).cast("bigint").alias("n"),
-                      imp.alias("imp"), conv.alias("conv"))
-    key = ["account_id", "report_date"]
-    parts = ["fetched_at", "fetch_id", "content", "n", "imp", "conv"]
-    slices = facts.groupBy(*key).agg(
-        F.min(F.struct("run_at", *parts)).alias("f"),
-        F.min(F.struct(-F.unix_micros("run_at"), *parts)).alias("l"),
-        F.count_distinct("run_at").alias("runs"))
-    return slices.filter(F.col("f.content") != F.col("l.content")).select(
-        *key, F.col("runs").cast("bigint"), F.col("f.n").alias("first_elements"),
-        F.col("l.n").alias("last_elements"),
-        (F.col("l.imp") - F.col("f.imp")).alias("impressions_change"),
-        (F.col("l.conv") - F.col("f.conv")).alias("conversions_change"))
-
-
-# ----------------------------------------------------------------------- runs
-
-def latest_run(pages: DataFrame):
-    """Start time of the newest run in the recorded responses."""
-    return pages.agg(F.max("run_at")).first()[0]
-
-
-def wired_endpoints(endpoints: DataFrame) -> set[str]:
-    """Names of the wired endpoints of the platform in the endpoint catalogue
-    (a fixed list of a few rows, read once)."""
-    rows = endpoints.filter((F.col("platform") == PLATFORM) & F.col("wired")).select("endpoint")
-    return {r[0] for r in rows.collect()}
-
-
-def extract_run(pages: DataFrame, run_at: dt.datetime | None = None,
-                endpoints: DataFrame | None = None) -> DataFrame:
-    """All envelopes of one run, by landing folder.
-
-    Per-account endpoints only count for accounts the run discovered; with an
-    endpoint catalogue, only its wired endpoints are extracted.
+    # Objects of equal content give equal texts, as parsing them sorts their keys.
+    content = F.when(F.col("is_marker"), F.array(F.lit(MARKER_PAYLOAD))).otherwise(F.array_sort(F.transform(
+        F.coalesce("elements", F.array().cast("array<string>")), lambda x: F.to_json(F.parse_json(x)))))
+    count = F.coalesce(F.size("elements"), F.lit(0)).cast("bigint")
+    answers = slice_answers(pages, content, F.when(F.col("is_marker"), 0).otherwise(count),
+                            _total(F.col("elements"), "impressions"),
+                            _total(F.col("elements"), "externalWebsiteConversions"))
+    slices = answers.groupBy("account_id", "report_date").agg(
+        F.min_by("answer", "run_at").alias("first"), F.max_by("answer", "run_at").alias("last"),
+        F.count(F.lit(1)).alias("runs"))
+    first, last = F.col("first"), F.col("last")
+    return slices.filter(first["part_0"] != last["part_0"]).select(
+        "account_id", "report_date", "runs", first["part_1"].alias("first_elements"),
+        last["part_1"].alias("last_elements"),
+        (last["part_2"] - first["part_2"]).alias("impressions_change"),
+        (last["part_3"] - first["part_3"]).alias("conversions_change"))
+
+
+def conversion_maturity(pages: DataFrame) -> DataFrame:
+    """How conversions grow from one run's answer to the next, by the report's age in days.
+
+    Reports are fetched again for weeks because conversions arrive late.  Where growth
+    ends, so may the lookback window.  A slice has one answer per run of that window.
     """
-    wired = wired_endpoints(endpoints) if endpoints is not None else None
-    run = run_at if run_at is not None else latest_run(pages)
-    in_run = pages.filter(F.col("run_at") == F.lit(run))
-    accounts = discovered_accounts(in_run).select("run_at", "account_id").distinct()
-    parts = []
-    for endpoint, (_, folder) in PAGED_ENDPOINTS.items():
-        if wired is not None and endpoint not in wired:
-            continue
-        env = entity_envelopes(in_run, endpoint).select(*ENVELOPE_COLUMNS)
-        if endpoint != ACCOUNT_ENDPOINT:
-            env = env.join(accounts, ["run_at", "account_id"], "left_semi")
-        parts.append(env.select(F.lit(folder).alias("folder"),
-                                F.lit(None).cast("date").alias("report_date"), *ENVELOPE_COLUMNS))
-    if wired is None or REPORT_ENDPOINT in wired:
-        report = creative_report(in_run).join(accounts, ["run_at", "account_id"], "left_semi")
-        parts.append(report.select(F.lit(REPORT_FOLDER).alias("folder"), "report_date",
-                                   *ENVELOPE_COLUMNS))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def cleared_slices(pages: DataFrame, run_at) -> DataFrame:
-    """Slices of one run's discovered accounts whose answer was an empty list (landed as cleared)."""
-    in_run = pages.filter(F.col("run_at") == F.lit(run_at))
-    return (report_responses(in_run).filter(F.col("cls") == "empty")
-            .join(discovered_accounts(in_run).select("account_id"), "account_id", "left_semi")
-            .select(F.lit(REPORT_FOLDER).alias("folder"), "account_id", "report_date"))
+    dated = pages.filter(F.col("report_date").isNotNull() & F.col("account_id").isNotNull())
+    answers = slice_answers(dated, _total(F.col("elements"), "externalWebsiteConversions")).select(
+        "account_id", "report_date", "run_at", F.col("answer.part_0").alias("before"))
+    runs = Window.partitionBy("account_id", "report_date").orderBy("run_at")
+    pairs = answers.withColumn("after", F.lead("before").over(runs)).filter("after IS NOT NULL")
+    age = F.datediff(F.to_date("run_at"), F.col("report_date"))
+    grown = pairs.groupBy(age.alias("age_days")).agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_if(F.col("before") != F.col("after")).alias("changed"),
+        F.sum("before").alias("conversions_before"), F.sum("after").alias("conversions_after"))
+    growth = F.try_divide("conversions_after", "conversions_before") - 1
+    return grown.select("*", growth.alias("growth"))
 
 
 # ------------------------------------------------------------------------ jobs
 
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def recorded_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "api_pages")
 
 
 def paged_source_job(spark, data_dir):
-    return paged_source(_pages(spark, data_dir))
+    return paged_source(recorded_pages(spark, data_dir))
 
 
 def classify_responses_job(spark, data_dir):
-    return classify_responses(_pages(spark, data_dir))
-
-
-def _entity_job(spark, data_dir, endpoint):
-    rows = entity_envelopes(_pages(spark, data_dir), endpoint)
-    E.land_envelopes(rows, new_run_dir(spark, "li-envelopes"), PAGED_ENDPOINTS[endpoint][1])
-    return rows
-
-
-def extract_accounts_job(spark, data_dir):
-    return _entity_job(spark, data_dir, "adAccounts")
-
-
-def extract_campaign_groups_job(spark, data_dir):
-    return _entity_job(spark, data_dir, "adCampaignGroups")
-
-
-def extract_campaigns_job(spark, data_dir):
-    return _entity_job(spark, data_dir, "adCampaigns")
-
-
-def extract_creatives_job(spark, data_dir):
-    return _entity_job(spark, data_dir, "creatives")
-
-
-def extract_creative_report_job(spark, data_dir):
-    """All runs' report rows; each run's slices are landed in run order, so a
-    later run replaces the slices it re-fetched and leaves the rest."""
-    pages = _pages(spark, data_dir)
-    responses = report_responses(pages)
-    out = new_run_dir(spark, "li-report")
-    land_report_slices(responses, out)
-    (responses.filter(F.col("is_error"))
-     .select("fetch_id", "run_at", "account_id", "report_date", "url",
-             F.col("error_reason").alias("reason"), F.col("error_detail").alias("detail"))
-     .write.mode("overwrite").parquet(f"{out}/_quarantine"))
-    return report_envelopes(responses)
+    return classify_responses(recorded_pages(spark, data_dir))
 
 
 def report_restatement_job(spark, data_dir):
-    return report_restatement(_pages(spark, data_dir))
+    return report_restatement(recorded_pages(spark, data_dir))
 
 
 def creative_daily_fact_job(spark, data_dir):
-    return creative_daily_fact(report_restatement(_pages(spark, data_dir)))
+    return creative_daily_fact(report_restatement(recorded_pages(spark, data_dir)))
 
 
 def entity_current_job(spark, data_dir):
-    return entity_current(_pages(spark, data_dir))
+    return entity_current(recorded_pages(spark, data_dir))
 
 
 def campaign_performance_job(spark, data_dir):
-    pages = _pages(spark, data_dir)
+    pages = recorded_pages(spark, data_dir)
     return campaign_performance(creative_daily_fact(report_restatement(pages)),
                                 entity_current(pages))
 
 
-def account_fanout_job(spark, data_dir):
-    return account_fanout(_pages(spark, data_dir), read_table(spark, data_dir, "api_endpoints"))
-
-
-def report_request_grid_job(spark, data_dir):
-    return report_request_grid(_pages(spark, data_dir))
-
-
-def refetch_requests_job(spark, data_dir):
-    return refetch_requests(_pages(spark, data_dir))
-
-
 def extract_errors_job(spark, data_dir):
     """Failures, written to the quarantine and returned from it."""
-    errors = extract_errors(_pages(spark, data_dir))
+    errors = extract_errors(recorded_pages(spark, data_dir))
     out = new_run_dir(spark, "li-errors")
     errors.write.mode("overwrite").parquet(out)
     return spark.read.schema(errors.schema).parquet(out)
 
 
 def restated_slices_job(spark, data_dir):
-    return restated_slices(_pages(spark, data_dir))
-
-
-def extract_run_job(spark, data_dir):
-    """The newest run: envelopes landed by folder, failures quarantined."""
-    pages = _pages(spark, data_dir)
-    run = latest_run(pages)
-    rows = extract_run(pages, run, read_table(spark, data_dir, "api_endpoints"))
-    out = new_run_dir(spark, "li-run")
-    E.land_run(rows, out, cleared_slices(pages, run))
-    extract_errors(pages.filter(F.col("run_at") == F.lit(run))).write.mode(
-        "overwrite").parquet(f"{out}/_quarantine")
-    return rows
-
-
-def read_envelopes_job(spark, data_dir):
-    """Land the newest run's envelopes, then read every folder back."""
-    pages = _pages(spark, data_dir)
-    run = latest_run(pages)
-    out = new_run_dir(spark, "li-landing")
-    E.land_run(extract_run(pages, run, read_table(spark, data_dir, "api_endpoints")), out,
-               cleared_slices(pages, run))
-    return E.read_envelopes(spark, out)
-
-
-# ---------------------------------------------------------- other platforms
-
-SEARCH_PLATFORM = "search"
+    return restated_slices(recorded_pages(spark, data_dir))
 
 
-def search_request_table(reports: DataFrame, objects: DataFrame, endpoints: DataFrame) -> DataFrame:
-    """Per-account extraction requests of the search-ads platform.
-
-    Accounts are those seen in the landed report and object rows (with the
-    person whose connection reaches them); each is crossed with every wired
-    search endpoint, giving the request and its landing folder.  The
-    endpoint catalogue is a few fixed rows and is broadcast.
-    """
-    accounts = (reports.select("personid", "accountid")
-                .unionByName(objects.select("personid", "accountid")).distinct()
-                .withColumn("platform", F.lit(SEARCH_PLATFORM)))
-    wired = endpoints.filter((F.col("platform") == SEARCH_PLATFORM) & F.col("wired")).select(
-        "platform", "endpoint_key", "endpoint", "entity", "kind")
-    return accounts.join(F.broadcast(wired), "platform").select(
-        F.col("personid").alias("person_id"), F.col("accountid").alias("account_id"),
-        "endpoint_key", "endpoint", "entity", "kind",
-        F.concat_ws("/", "kind", "entity").alias("folder"))
-
-
-def search_request_table_job(spark, data_dir):
-    return search_request_table(read_table(spark, data_dir, "ad_reports"),
-                                read_table(spark, data_dir, "ad_objects"),
-                                read_table(spark, data_dir, "api_endpoints"))
-
-
-# ----------------------------------------------------------- content lookup
-
-POST_ENDPOINT = "posts"
-MESSAGE_ENDPOINT = "adInMailContents"
-CONTENT_SCHEMA = variant_struct({"content": {"reference": None}})
-
-
-def content_requests(creatives: DataFrame, api_base: Column) -> DataFrame:
-    """Content lookups for creative envelope rows.
-
-    A post is fetched by its percent-encoded URN; a sponsored message by the
-    last segment of its URN.  Markers carry no content reference.
-    """
-    urn = scalar_text(F.from_json("json_payload", CONTENT_SCHEMA)["content"]["reference"])
-    is_message = urn.contains("adInMailContent")
-    encoded = F.replace(F.url_encode(urn), F.lit("+"), F.lit("%20"))
-    url = F.when(is_message, F.concat(api_base, F.lit(f"/{MESSAGE_ENDPOINT}/"),
-                                      last_segment(urn, ":"))) \
-        .otherwise(F.concat(api_base, F.lit(f"/{POST_ENDPOINT}/"), encoded))
-    return creatives.select(
-        "run_at", "account_id", "creative_id", "entity_id", urn.alias("content_urn"),
-        F.when(urn.isNotNull(), F.when(is_message, "message").otherwise("post"))
-        .alias("content_kind"),
-        F.when(urn.isNotNull(), url).alias("lookup_url"))
-
-
-def fetch_content(requests: DataFrame, transport) -> DataFrame:
-    """Fetch every distinct lookup URL once with ``transport(url) -> text``.
-
-    Requests are de-duplicated first, so each URL is fetched once however
-    many creatives share it; fetching runs on executors in Arrow batches.
-    """
-    import pandas as pd
-
-    def fetch(batches):
-        for pdf in batches:
-            yield pd.DataFrame({"lookup_url": pdf["lookup_url"],
-                                "content": [transport(u) for u in pdf["lookup_url"]]})
-
-    urls = requests.select("lookup_url").filter(F.col("lookup_url").isNotNull()).distinct()
-    return urls.mapInPandas(fetch, "lookup_url string, content string")
-
-
-def lookup_content(pages: DataFrame, transport=None) -> DataFrame:
-    """Creative rows with the content behind their content URN.
-
-    Answers already recorded in ``pages`` (content endpoints) are used first;
-    with a ``transport`` the remaining URLs are fetched.
-    """
-    creatives = entity_envelopes(pages, "creatives").filter(F.col("creative_id").isNotNull())
-    base = (pages.filter(F.col("endpoint") == ACCOUNT_ENDPOINT)
-            .groupBy("run_at").agg(F.min(F.regexp_extract("url", r"^(.*)/adAccounts", 1))
-                                   .alias("api_base")))
-    requests = content_requests(creatives.join(base, "run_at", "left"), F.col("api_base"))
-    recorded = (classify(pages.filter(F.col("endpoint").isin(POST_ENDPOINT, MESSAGE_ENDPOINT)))
-                .filter(~F.col("is_error"))
-                .select(F.col("url").alias("lookup_url"), F.col("body").alias("content"))
-                .dropDuplicates(["lookup_url"]))
-    answers = recorded
-    if transport is not None:
-        missing = requests.join(recorded, "lookup_url", "left_anti")
-        answers = recorded.unionByName(fetch_content(missing, transport))
-    return requests.join(answers, "lookup_url", "left").select(
-        "run_at", "account_id", "creative_id", "entity_id", "content_urn", "content_kind",
-        "lookup_url", "content", F.col("content").isNotNull().alias("fetched"))
-
-
-def lookup_content_job(spark, data_dir):
-    return lookup_content(_pages(spark, data_dir))
+def conversion_maturity_job(spark, data_dir):
+    return conversion_maturity(recorded_pages(spark, data_dir))

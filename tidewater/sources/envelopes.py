@@ -1,18 +1,9 @@
-"""Tab-separated landing envelopes: writing and reading back.
+"""Tab-separated landing envelopes: one line per record, and reading them back.
 
 An envelope line is ``user_hash, person_id, account_id, entity_id, url,
 json_payload`` joined by tabs, NULL written as empty.  JSON text never holds
 a raw tab (it is escaped inside strings), so the first five tabs always
-separate the six fields.
-
-Layout under a landing root::
-
-    dims/<entity>/run_date=<day>/person_id=<p>/account_id=<a>/   one snapshot per account and run day
-    facts/<entity>/account_id=<a>/report_date=<d>/               one slice per account-day
-
-Both are written with dynamic partition overwrite: a run replaces only the
-snapshots and slices of its own accounts.  A slice whose latest answer was an empty list is
-written as a single empty line, which clears it; readers skip empty lines.
+separate the six fields.  Lines lie under ``dims/<entity>`` and ``facts/<entity>``.
 """
 
 from __future__ import annotations
@@ -21,54 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FIELDS = ["user_hash", "person_id", "account_id", "entity_id", "url", "json_payload"]
-DIMS_PARTITIONS = ["run_date", "person_id", "account_id"]
-FACT_PARTITIONS = ["account_id", "report_date"]
 # File path pattern: entity folder, then optional partition folders, then the file.
 FOLDER_PATTERN = r"((?:dims|facts)/[^/=]+)(?:/[^/]*=[^/]*)*/[^/]+$"
 
 
-def envelope_line(df: DataFrame) -> Column:
-    return F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in FIELDS])
-
-
-def land_envelopes(rows: DataFrame, root: str, folder: str) -> None:
-    """Land dimension envelopes of a run under ``<root>/<folder>`` by run day and account.
-
-    Accounts that an earlier run of the same day has landed, and this one lacks, stay.
-    """
-    (rows.withColumn("run_date", F.to_date("run_at"))
-     .select(envelope_line(rows).alias("value"), *DIMS_PARTITIONS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*DIMS_PARTITIONS).text(f"{root}/{folder}"))
-
-
-def land_slices(rows: DataFrame, root: str, folder: str,
-                cleared: DataFrame | None = None) -> None:
-    """Replace report slices (account, day) under ``<root>/<folder>``.
-
-    ``cleared`` lists (account_id, report_date) slices whose latest answer
-    was empty; each gets one empty line so the overwrite clears it.
-    """
-    lines = rows.select(envelope_line(rows).alias("value"), *FACT_PARTITIONS)
-    if cleared is not None:
-        lines = lines.unionByName(cleared.select(F.lit("").alias("value"), *FACT_PARTITIONS))
-    (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*FACT_PARTITIONS).text(f"{root}/{folder}"))
-
-
-def land_run(rows: DataFrame, root: str, cleared: DataFrame) -> None:
-    """Land one run's envelopes (with a ``folder`` column) folder by folder.
-
-    ``cleared`` lists the slices (folder, account_id, report_date) that came back
-    empty; they are cleared even if the run has no report row at all.
-    """
-    folders = [r[0] for r in rows.select("folder").union(cleared.select("folder")).distinct().collect()]
-    for folder in folders:
-        part = rows.filter(F.col("folder") == folder)
-        if folder.startswith("facts/"):
-            land_slices(part, root, folder, cleared.filter(F.col("folder") == folder))
-        else:
-            land_envelopes(part, root, folder)
+def envelope_line(fields: list[Column]) -> Column:
+    """The line of an envelope with the values of ``FIELDS``."""
+    return F.concat_ws("\t", *[F.coalesce(c.cast("string"), F.lit("")) for c in fields])
 
 
 def read_envelopes(spark: SparkSession, root: str) -> DataFrame:
