@@ -157,8 +157,8 @@ def test_incremental_fact_equals_rebuild(spark, lines, workdir):
     assert incremental.exceptAll(rebuilt).count() == 0
     assert rebuilt.exceptAll(incremental).count() == 0
     first_batch = lines.filter(F.col("path").contains("claims_1"))
-    R.merge_batch_into_fact(spark, first_batch, workdir)  # merging a batch again
-    again = spark.read.parquet(f"{workdir}/fact").select(*C.FACT_ITEM_COLUMNS)
+    R.merge_batch_into_fact(first_batch, workdir)  # merging a batch again
+    again = R.read_fact(spark, workdir)
     assert again.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(again).count() == 0
 
 

@@ -114,6 +114,11 @@ def _looks_like_container(leaf: Column) -> Column:
     return leaf.startswith("{") | leaf.startswith("[")
 
 
+def number_scalar(leaf: Column) -> Column:
+    """Text of a string leaf that holds a number; objects and arrays give NULL."""
+    return F.when(~_looks_like_container(leaf), leaf)
+
+
 def text_scalar(leaf: Column, raw: Column, *path: str) -> Column:
     """Scalar text of the string leaf at ``path`` of ``raw``; objects and arrays give NULL.
 

@@ -48,22 +48,14 @@ def short_us_date(text: Column) -> Column:
     return F.when(text.rlike(SHORT_US_DATE), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
-def _timestamp_from_groups(text: Column, pattern: str) -> Column:
-    g = [F.regexp_extract(text, pattern, i) for i in range(1, 8)]
-    seconds = F.concat(g[5], F.when(g[6] == "", F.lit("")).otherwise(g[6])).try_cast("decimal(8,6)")
-    return F.when(text.rlike(pattern), F.try_make_timestamp_ntz(
-        g[0].cast("int"), g[1].cast("int"), g[2].cast("int"),
-        g[3].cast("int"), g[4].cast("int"), seconds))
-
-
 def batch_time(segment: Column) -> Column:
     """Batch time of a batch folder name.
 
     Accepts ``YYYY-MM-DD HH:MM:SS[.f{1,6}]`` and ``YYYYMMDDTHHMMSS.ffffff``;
     anything else gives NULL.  The result has no time zone.
     """
-    return F.coalesce(_timestamp_from_groups(segment, BATCH_TIME_DASHED),
-                      _timestamp_from_groups(segment, BATCH_TIME_COMPACT))
+    dashed = F.regexp_replace(segment, BATCH_TIME_COMPACT, "$1-$2-$3 $4:$5:$6$7")
+    return F.when(dashed.rlike(BATCH_TIME_DASHED), dashed.try_cast("timestamp_ntz"))
 
 
 def parent_folder(path: Column) -> Column:

@@ -2,8 +2,7 @@
 
 History tables number every delivery of a record 1..n in delivery order.
 Identical deliveries (same record, same batch, same file, same text) are
-first collapsed into one row with a count, so the window that numbers
-versions sees one row per distinct delivery and exact repeats never pile up
+first collapsed into one row with a count, so exact repeats never pile up
 in one task.  The repeats come back by expanding the count.
 """
 
@@ -12,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import cut_lineage
+
 COPIES = "__copies"
 VERSION_END = "__version_end"
-VERSIONS_TOTAL = "__versions_total"
 
 
 def collapse_copies(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -25,17 +25,28 @@ def collapse_copies(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES))
 
 
-def number_collapsed(groups: DataFrame, key: str, order: list[Column]) -> DataFrame:
-    """Assign each collapsed delivery its last version number and the key's total.
+def number_collapsed(groups: DataFrame, key: str, batch: str, batch_order: list[Column],
+                     order: list[Column]) -> DataFrame:
+    """Assign each collapsed delivery its last version number.
 
-    A delivery with ``c`` copies covers versions ``end - c + 1 .. end``.
+    A delivery with ``c`` copies covers versions ``end - c + 1 .. end``.  Numbers come in
+    two steps: the copies of every key are counted per ``batch`` (a file, say) and added up
+    over earlier batches, then deliveries are numbered inside each batch.  So the
+    deliveries of one key, which may be a third of all, are sorted batch by batch and
+    never in one task.  ``batch_order`` orders the batches of a key, ``order`` the
+    deliveries in a batch.
     """
-    ordered = Window.partitionBy(key).orderBy(*order)
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(key)
-    return (groups
-            .withColumn(VERSION_END, F.sum(COPIES).over(running))
-            .withColumn(VERSIONS_TOTAL, F.sum(COPIES).over(whole)))
+    groups = cut_lineage(groups)
+    counts = groups.groupBy(F.col(key).alias("__key"), F.col(batch).alias("__batch")).agg(
+        F.sum(COPIES).alias("__in_batch"), *[F.first(c).alias(f"__order_{i}") for i, c in enumerate(batch_order)])
+    earlier = (Window.partitionBy("__key").orderBy(*[F.col(f"__order_{i}").asc_nulls_last() for i in range(len(batch_order))])
+               .rowsBetween(Window.unboundedPreceding, -1))
+    before = counts.select("__key", "__batch", F.coalesce(F.sum("__in_batch").over(earlier), F.lit(0)).alias("__before"))
+    running = Window.partitionBy(key, batch).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = groups.withColumn("__end", F.sum(COPIES).over(running))
+    same = F.col(key).eqNullSafe(F.col("__key")) & F.col(batch).eqNullSafe(F.col("__batch"))
+    return (numbered.join(before, same).withColumn(VERSION_END, F.col("__before") + F.col("__end"))
+            .select(*groups.columns, VERSION_END))
 
 
 def expand_versions(numbered: DataFrame, version_col: str) -> DataFrame:
@@ -44,14 +55,19 @@ def expand_versions(numbered: DataFrame, version_col: str) -> DataFrame:
     last = F.col(VERSION_END).cast("bigint")
     return (numbered
             .withColumn(version_col, F.explode(F.sequence(first, last)))
-            .drop(COPIES, VERSION_END, VERSIONS_TOTAL))
+            .drop(COPIES, VERSION_END))
+
 
+def newest_of_each(groups: DataFrame, key: str, order: Column, copies: str = COPIES) -> DataFrame:
+    """The delivery of every key that is greatest by ``order``, with all copies of the key.
 
-def latest_versions(numbered: DataFrame, version_col: str) -> DataFrame:
-    """The row holding each key's highest version (one row per key)."""
-    return (numbered.filter(F.col(VERSION_END) == F.col(VERSIONS_TOTAL))
-            .withColumn(version_col, F.col(VERSION_END).cast("bigint"))
-            .drop(COPIES, VERSION_END, VERSIONS_TOTAL))
+    The number of copies is the version that the delivery has.  Both are partial
+    aggregates, so a key with very many deliveries is reduced before the shuffle.
+    """
+    row = F.struct(*[c for c in groups.columns if c != copies])
+    newest = groups.groupBy(F.col(key).alias("__key")).agg(
+        F.sum(copies).cast("bigint").alias(copies), F.max_by(row, order).alias("__row"))
+    return newest.select("__row.*", copies)
 
 
 def latest_per_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:

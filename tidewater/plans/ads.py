@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import (json_text, last_segment, md5_concat, parse_object, scalar_text,
                                  strict_cast, variant_struct)
-from tidewater.functions.json import text_scalar, text_struct
+from tidewater.functions.json import number_scalar, text_scalar, text_struct
 from tidewater.operators.merge import merge_into
 from tidewater.operators.quality import ModelChecks, constant_check, numeric_type_failures, run_checks
 from tidewater.operators.sinks import read_stored, store_and_reload
@@ -116,7 +116,7 @@ def fact(reports: DataFrame) -> DataFrame:
         text_scalar(F.col("p.segments.device"), raw, "segments", "device").alias("device"),
         text_scalar(F.col("p.segments.adNetworkType"), raw, "segments", "adNetworkType").alias("adnetworktype"),
         "adid",
-        *[strict_cast(text_scalar(F.col("p.metrics")[key], raw, "metrics", key), t, key).alias(col)
+        *[strict_cast(number_scalar(F.col("p.metrics")[key]), t, key).alias(col)
           for col, key, t in REPORT_METRICS],
     )
     aggs = []
@@ -371,6 +371,6 @@ def project_run(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     result = mart(f, d)
     merge_into(result, f"{out}/mart", "pkey", ["date"],
                quarantine_path=f"{out}/mart_quarantine", stage_root=f"{out}/merge")
-    stored_mart = read_stored(spark, f"{out}/mart", result.schema)
+    stored_mart = read_stored(spark, f"{out}/mart", result.schema, ["date"])
     checks(spark, d, f, stored_mart).write.mode("overwrite").parquet(f"{out}/checks")
     return stored_mart

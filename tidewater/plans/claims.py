@@ -17,10 +17,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.functions import (batch_time, key_timestamp_text, lenient_amount, lenient_int,
                                  parent_folder, parse_object, short_us_date, surrogate_key)
 from tidewater.functions.json import text_scalar_as_written, text_struct
+from tidewater.operators import ledger as L
 from tidewater.operators import versioning as V
 from tidewater.operators.quality import ModelChecks, run_checks
 from tidewater.operators.sinks import publish_view, store_and_reload
@@ -68,10 +70,9 @@ CODE_DIM_COLUMNS = ["primary_key", "claim_code", "revenue_code_procedure_descrip
 PROVIDER_DIM_COLUMNS = ["item_key", "service_provider", "service_address_3", "service_address_2"]
 
 
-def delivery_order() -> list[Column]:
-    """Order of deliveries of one item: batch time (unknown last), file, line text."""
-    return [F.col("converted_at").asc_nulls_last(), F.col("_path").asc(),
-            F.col("json_payload").asc()]
+def delivery_order() -> Column:
+    """What orders the deliveries of one item: batch time (unknown last), file, line text."""
+    return F.struct(F.col("converted_at").isNull(), "converted_at", "_path", "json_payload")
 
 
 # ------------------------------------------------------------------------- bronze
@@ -82,7 +83,7 @@ def batch_folder(path: Column) -> Column:
     Normally the file's parent folder.  A batch written by Spark has a folder
     named ``<file>.json`` above its part files; its batch folder holds that one.
     """
-    above_json = F.regexp_extract(path, r"([^/]+)/[^/]+\.json/", 1)
+    above_json = F.when(path.contains(".json/"), F.regexp_extract(path, r"([^/]+)/[^/]+\.json/", 1))
     return F.coalesce(F.nullif(above_json, F.lit("")), parent_folder(path))
 
 
@@ -138,24 +139,34 @@ def primary_key() -> Column:
 
 # ---------------------------------------------------------------------- versions
 
-def numbered_deliveries(bronze_rows: DataFrame, amount_scale: int = 0) -> DataFrame:
-    """Distinct deliveries, typed and keyed, with their version range per item."""
+def deliveries(bronze_rows: DataFrame, amount_scale: int = 0) -> DataFrame:
+    """Distinct deliveries, typed and keyed, with the number of their copies."""
     groups = V.collapse_copies(bronze_rows, BRONZE_COLUMNS)
-    typed = with_typed_fields(groups, amount_scale).withColumn("item_key", item_key())
-    return V.number_collapsed(typed, "item_key", delivery_order())
+    return with_typed_fields(groups, amount_scale).withColumn("item_key", item_key())
+
+
+def versions_of(distinct_deliveries: DataFrame) -> DataFrame:
+    """The history of :func:`deliveries`.  A file lies in one batch, so files order them."""
+    numbered = V.number_collapsed(distinct_deliveries, "item_key", "_path",
+                                  [F.col("converted_at"), F.col("_path")], [F.col("json_payload")])
+    return V.expand_versions(numbered, "item_key_version").withColumn(
+        "primary_key", primary_key()).select(*VERSION_COLUMNS)
 
 
 def versions(bronze_rows: DataFrame, amount_scale: int = 0) -> DataFrame:
     """Typed, keyed history: one row per bronze row, numbered 1..n per item."""
-    expanded = V.expand_versions(numbered_deliveries(bronze_rows, amount_scale),
-                                 "item_key_version")
-    return expanded.withColumn("primary_key", primary_key()).select(*VERSION_COLUMNS)
+    return versions_of(deliveries(bronze_rows, amount_scale))
+
+
+def current_of(newest: DataFrame) -> DataFrame:
+    """Current rows of the newest delivery of every item, whose number of copies is its version."""
+    return newest.withColumnRenamed(V.COPIES, "item_key_version").withColumn(
+        "primary_key", primary_key()).select(*VERSION_COLUMNS)
 
 
 def current(bronze_rows: DataFrame, amount_scale: int = 0) -> DataFrame:
     """The highest version of every item (one row per ``item_key``)."""
-    latest = V.latest_versions(numbered_deliveries(bronze_rows, amount_scale), "item_key_version")
-    return latest.withColumn("primary_key", primary_key()).select(*VERSION_COLUMNS)
+    return current_of(V.newest_of_each(deliveries(bronze_rows, amount_scale), "item_key", delivery_order()))
 
 
 def current_from_versions(version_rows: DataFrame) -> DataFrame:
@@ -165,6 +176,33 @@ def current_from_versions(version_rows: DataFrame) -> DataFrame:
             .filter(F.col("item_key_version") == F.col("__top")).select(*VERSION_COLUMNS))
 
 
+# ------------------------------------------------------------------------- ledger
+
+def _delivery_schema(spark: SparkSession) -> StructType:
+    empty = spark.createDataFrame([], "_path string, converted_at timestamp_ntz, json_payload string")
+    return deliveries(empty).schema
+
+
+def add_to_ledger(lines: DataFrame, root: str, batch: int) -> None:
+    """Add landed lines to the ledger of deliveries at ``root``; files must come whole."""
+    L.add_batch(deliveries(bronze(lines)), root, batch, BRONZE_COLUMNS, F.to_date("converted_at"), "item_key",
+                delivery_order())
+
+
+def ledger_current(spark: SparkSession, root: str) -> DataFrame:
+    """Current items of the ledger, equal to :func:`current` over all its lines."""
+    return current_of(L.newest(spark, root, _delivery_schema(spark), "item_key", delivery_order()))
+
+
+def ledger_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The history of the ledger, equal to :func:`versions` over all its lines."""
+    return versions_of(L.deliveries(spark, root, _delivery_schema(spark)))
+
+
+def compact_ledger(spark: SparkSession, root: str) -> None:
+    L.compact(spark, root, _delivery_schema(spark), "item_key", delivery_order())
+
+
 # -------------------------------------------------------------------------- gold
 
 def fact_items(current_rows: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ def code_description_conflicts(code_dim: DataFrame) -> DataFrame:
 
 def duplicate_in_batch(bronze_rows: DataFrame) -> DataFrame:
     """Items delivered more than once within one batch (they share a primary key)."""
-    groups = C.numbered_deliveries(bronze_rows)
+    groups = C.deliveries(bronze_rows)
     per = groups.groupBy("item_key", "converted_at").agg(
         F.sum(F.col("__copies")).alias("copies"),
         F.count_distinct("json_payload").alias("payloads"))

@@ -50,9 +50,9 @@ def apply_batch(batch: DataFrame, dims: DataFrame, root: str, epoch: int) -> Non
     stage = f"{root}/_stage/epoch={epoch}"
     new_rows = ads.mart(ads.fact(batch), dims)
     write_partitioned(new_rows, f"{stage}/rows", ["date"])
-    staged = read_stored(spark, f"{stage}/rows", new_rows.schema)
+    staged = read_stored(spark, f"{stage}/rows", new_rows.schema, ["date"])
     ledger_schema = staged.withColumn(STATE, F.lit("")).schema
-    ledger = read_stored_if_exists(spark, f"{root}/ledger", ledger_schema)
+    ledger = read_stored_if_exists(spark, f"{root}/ledger", ledger_schema, ["date"])
     files = batch.select("sourcefile").distinct()
     if ledger is None:
         content = staged
@@ -61,7 +61,7 @@ def apply_batch(batch: DataFrame, dims: DataFrame, root: str, epoch: int) -> Non
                 .drop(STATE))
         content = kept.unionByName(staged)
     write_partitioned(mark_states(content), f"{stage}/content", ["date"])
-    marked = read_stored(spark, f"{stage}/content", ledger_schema)
+    marked = read_stored(spark, f"{stage}/content", ledger_schema, ["date"])
     write_partitioned(marked, f"{root}/ledger", ["date"], dynamic=ledger is not None)
 
 
@@ -94,7 +94,7 @@ def ledger_schema(spark: SparkSession) -> StructType:
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return read_stored(spark, f"{root}/ledger", ledger_schema(spark))
+    return read_stored(spark, f"{root}/ledger", ledger_schema(spark), ["date"])
 
 
 def read_mart(spark: SparkSession, root: str) -> DataFrame:

@@ -6,27 +6,23 @@ which files were processed), in any arrival order and trigger grouping.
 * :func:`ingest_bronze` appends new lines to a bronze table through the
   exactly-once Parquet file sink.
 * :func:`maintain_current` keeps history and current tables equal to a full
-  rebuild.  Each micro-batch stores its distinct deliveries (keyed by file,
-  batch time and line, so a replay stores nothing new), renumbers every item
-  it touches from all stored deliveries of that item, replaces those items'
-  history rows and upserts their current rows.  A late batch therefore
+  rebuild without rewriting them: each micro-batch appends its distinct deliveries
+  and the newest one of every item it touches to a ledger
+  (:mod:`tidewater.operators.ledger`).  A late batch
   shifts the version numbers of later deliveries, as the rebuild does.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions import decode_file_path
-from tidewater.operators import versioning as V
-from tidewater.operators.merge import merge_into, replace_rows
-from tidewater.operators.sinks import read_stored
+from tidewater.operators.ledger import COMPACT_EVERY
 from tidewater.plans import claims as C
 
 LANDED_LINE_SCHEMA = "path string, json_payload string, landed_at timestamp_ntz"
-DEFAULT_BUCKETS = 16
 
 
 def landed_line_stream(spark: SparkSession, folder: str,
@@ -66,51 +62,17 @@ def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
         .parquet(bronze_path)
 
 
-def _bucket(n: int) -> Column:
-    return F.pmod(F.xxhash64("item_key"), F.lit(n)).cast("int").alias("__bucket")
-
-
-def delivery_key() -> Column:
-    """Identity of one distinct delivery: file, batch time and line text."""
-    return F.md5(F.concat_ws("\u0001", F.col("_path"), F.col("converted_at").cast("string"),
-                             F.col("json_payload")))
-
-
-def apply_batch(batch: DataFrame, root: str, epoch: int, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Fold one micro-batch of landed lines into the stored history and current tables."""
-    spark = batch.sparkSession
-    stage = f"{root}/_stage/epoch={epoch}"
-    groups = V.collapse_copies(C.bronze(batch), C.BRONZE_COLUMNS)
-    keyed = (C.with_typed_fields(groups).withColumn("item_key", C.item_key())
-             .select("*", delivery_key().alias("__delivery"), _bucket(buckets)))
-    merge_into(keyed, f"{root}/deliveries", "__delivery", ["__bucket"],
-               stage_root=f"{stage}/deliveries")
-    staged = read_stored(spark, f"{stage}/deliveries/stage/source", keyed.schema)
-    touched = staged.select("__bucket", "item_key").distinct()
-    stored = read_stored(spark, f"{root}/deliveries", keyed.schema)
-    numbered = V.number_collapsed(stored.join(touched, ["__bucket", "item_key"], "left_semi"),
-                                  "item_key", C.delivery_order())
-    history = (V.expand_versions(numbered, "item_key_version")
-               .withColumn("primary_key", C.primary_key())
-               .select(*C.VERSION_COLUMNS, "__bucket"))
-    replace_rows(history, f"{root}/history", "item_key", ["__bucket"], f"{stage}/history",
-                 replaced_keys=touched)
-    current = (V.latest_versions(numbered, "item_key_version")
-               .withColumn("primary_key", C.primary_key())
-               .select(*C.VERSION_COLUMNS, "__bucket"))
-    merge_into(current, f"{root}/current", "item_key", ["__bucket"], stage_root=f"{stage}/current")
-
-
 def maintain_current(lines: DataFrame, root: str, checkpoint: str,
-                     buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
-    """Run the history/current maintenance over all available files, then stop."""
+                     compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Add all available files to the ledger at ``root``, then stop.
+
+    Every ``compact_every`` batches the current table is stored anew.
+    """
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
-        try:
-            if not batch.isEmpty():
-                apply_batch(batch, root, epoch, buckets)
-        finally:
-            batch.unpersist()
+        if not batch.isEmpty():
+            C.add_to_ledger(batch, root, epoch)
+            if (epoch + 1) % compact_every == 0:
+                C.compact_ledger(batch.sparkSession, root)
 
     query = (lines.writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", checkpoint)
@@ -119,9 +81,5 @@ def maintain_current(lines: DataFrame, root: str, checkpoint: str,
     return query
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/current").select(*C.VERSION_COLUMNS)
-
-
-def read_history(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/history").select(*C.VERSION_COLUMNS)
+read_current = C.ledger_current
+read_history = C.ledger_versions
