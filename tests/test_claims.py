@@ -9,9 +9,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.operators import ledger
+from tidewater.operators.sinks import read_view
 from tidewater.plans import claims as C
 from tidewater.plans import claims_refresh as R
 from tidewater.plans import claims_reports as Q
+from tidewater.sources.files import raw_json_lines, raw_table_lines, register_raw_table
 
 LINE_SCHEMA = "path string, json_payload string, landed_at timestamp_ntz"
 ROOT = "s3://inbound/clients/t0/claims/json"
@@ -182,6 +185,29 @@ def test_files_of_one_name_from_two_folders_both_land(spark, workdir):
     for lines in (first, first + second, first + second):
         log = R.convert_new_deliveries(spark, spark.createDataFrame(lines, schema), workdir)
     assert log.count() == 2
-    landed = C.bronze(R.raw_json_lines(spark, f"{workdir}/json")).collect()
+    landed = C.bronze(raw_json_lines(spark, f"{workdir}/json")).collect()
     assert sorted(r.json_payload for r in landed) == ['{"Claim Number":"1"}', '{"Claim Number":"2"}']
     assert {r.converted_at for r in landed} == {at(20)}
+
+
+def test_bronze_view_shows_batches_that_land_later(spark, workdir):
+    land = lambda batch, text: spark.createDataFrame([(text,)], "value string").write.text(f"{workdir}/{batch}")
+    land("20260801T100000.000000", line(1, 1))
+    C.publish_bronze(raw_table_lines(register_raw_table(spark, "raw_for_test", workdir)), "bronze_for_test")
+    times = lambda: sorted(r.converted_at for r in read_view(spark, "bronze_for_test").collect())
+    assert times() == [at(1, 10)]
+    land("20260802T100000.000000", line(1, 1))
+    assert times() == [at(1, 10), at(2, 10)]
+
+
+def test_ledger_equals_rebuild_after_merges_and_replays(spark, lines, workdir):
+    files = [r[0] for r in lines.select("path").distinct().orderBy("path").collect()]
+    for batch, file in enumerate([files[2], files[0], files[1], files[0]]):
+        C.add_to_ledger(lines.filter(F.col("path") == file), workdir, batch)
+        if batch in (1, 3):
+            C.compact_ledger(spark, workdir)
+    C.add_to_ledger(lines.filter(F.col("path") == files[0]), workdir, 3)
+    bronze = C.bronze(lines)
+    for stored, rebuilt in ((C.ledger_current(spark, workdir), C.current(bronze)), (C.ledger_versions(spark, workdir), C.versions(bronze))):
+        assert sorted(map(str, stored.collect())) == sorted(map(str, rebuilt.collect()))
+    assert ledger.last_batch(spark, workdir) == 2

@@ -78,6 +78,12 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def read_view(spark: SparkSession, name: str) -> DataFrame:
+    """A published view over its files as they are now, newly landed ones included."""
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def read_stored_if_exists(spark: SparkSession, path: str, schema: StructType,
                           partition_cols: Sequence[str] = ()) -> DataFrame | None:
     """The stored table at ``path``, or None when nothing was stored there yet."""

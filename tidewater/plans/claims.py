@@ -27,6 +27,7 @@ from tidewater.operators import versioning as V
 from tidewater.operators.quality import ModelChecks, run_checks
 from tidewater.operators.sinks import publish_view, store_and_reload
 from tidewater.session import new_run_dir
+from tidewater.sources.files import register_raw_table
 from tidewater.sources.tables import read_table
 
 # Delivered keys and the typed column each one feeds, in model order.
@@ -274,9 +275,18 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "claim_json_lines")
 
 
+def publish_bronze(raw_lines: DataFrame, name: str = "claims_bronze") -> DataFrame:
+    """Publish bronze over the lines of a registered raw table as a view; nothing is stored.
+
+    :func:`tidewater.operators.sinks.read_view` shows batches that land later.
+    """
+    return publish_view(bronze(raw_lines), name)
+
+
 def bronze_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze published as the view ``claims_bronze`` (nothing stored)."""
-    return publish_view(bronze(_lines(spark, data_dir)), "claims_bronze")
+    """The landed lines registered as the table ``claims_raw``, and bronze as a view over it."""
+    raw = register_raw_table(spark, "claims_raw", f"{data_dir.rstrip('/')}/claim_json_lines.parquet", "parquet")
+    return publish_bronze(raw)
 
 
 def versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
