@@ -60,7 +60,8 @@ def slice_rows(responses: DataFrame) -> DataFrame:
     return envelope.unionByName(empty)
 
 
-def apply_batch(batch: DataFrame, root: str, epoch: int) -> None:
+def apply_batch(batch: DataFrame, root: str, epoch: int | str) -> None:
+    """Fold responses into the stored slices; ``epoch`` names the staging folder."""
     spark = batch.sparkSession
     stage = f"{root}/_stage/epoch={epoch}"
     new_rows = slice_rows(batch)
