@@ -84,6 +84,27 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(i, "a b", "x", f"own{i}", i, 2.5) for i in range(20)],
+                                 "doc_id long, text string, source string, target string, copies long, source_size double")
+    mixed = mixing.mix_sources(docs)
+    assert mixed.columns == docs.columns and all(r["target"] == f"own{r['doc_id']}" and r["copies"] == r["doc_id"] for r in mixed.collect())
+
+
+def test_null_roles_and_texts_are_told_apart(spark):
+    # Made-up turns: a role without a text is not a text without a role.
+    turns = spark.createDataFrame([(1, 0, "a", None), (2, 0, None, "a"), (3, 0, None, None)], "conv_id long, turn long, role string, text string")
+    assert sorted(r["conv_id"] for r in chat.format_conversations(turns).collect()) == [1, 2, 3]
+
+
+def test_without_labelled_texts_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some words", None, "s", 1), (2, None, "en", "s", 1)], DOCUMENT)
+    for rows in (docs, docs.limit(0)):
+        models = language.learn_languages(rows)
+        assert language.keep_identified(rows, models).count() == 0
+        assert {r[0] for r in rows.select(language.identified("text", models, spark)["lang_pred"]).collect()} <= {"und"}
+
+
 def test_only_the_longest_log_of_a_conversation_stays(spark):
     # Made-up chat turns; log 3 repeats log 2, and log 4 says something else.
     logs = {1: ["hi"], 2: ["hi", "yes?"], 3: ["hi", "yes?"], 4: ["hi", "no"], 5: [None]}
@@ -129,6 +150,19 @@ def test_spaced_and_stretched_words_are_read_in_sentences():
         assert model.score(text) == 0, text
 
 
+def test_words_joined_by_signs_and_long_lines_of_signs():
+    # Made-up insults beside clean words, and lines of signs that texts use as rules.
+    counts = np.zeros(28 ** 3)
+    for word in ["idiot", "you", "hello", "end"] * 50:
+        n = np.concatenate([[0, 0], toxicity.letter_numbers(word), [0]])
+        np.add.at(counts, (n[:-2] * 28 + n[1:-1]) * 28 + n[2:], 1)
+    model = toxicity.ToxicityModel(toxicity.Speller(counts.reshape(28, 28, 28)), {"idiot$": 0.9})
+    for text in ("you/idiot", "hello,idiot", "end.idiot", "a-idiot", "idiot" + "-" * 1_000_000 + "b", "i" * 1_000_000 + "diot"):
+        assert model.score(text) == 0.9, text[:20]
+    for text in ("a" + "-" * 1_000_000 + "b", "!" * 1_000_000 + "x", "-" * 1_000_000):
+        assert model.score(text) == 0, text[:20]
+
+
 def test_similar_vectors_equal_brute_force(spark):
     random = np.random.default_rng(1)
     base = random.standard_normal((40, 16))

@@ -56,6 +56,8 @@ class LanguageModels:
 
     def __init__(self, counts: pd.DataFrame):
         self.languages = sorted(counts["lang"].unique())
+        if not self.languages:
+            return
         number = counts["lang"].map({name: i for i, name in enumerate(self.languages)})
         self.groups, self.costs = [], []
         self.contexts, self.escapes = [], []
@@ -139,7 +141,8 @@ def learn_languages(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAG
     """Models of every value of ``lang``, from a fixed choice of documents of each.
 
     Rows without a text or language are left out.  ``per_language`` bounds what is
-    learned from, and so the size of the models.
+    learned from, and so the size of the models.  Without any labelled text there are no
+    languages, and every text is undetermined.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (documents.select("doc_id", "lang").filter("lang IS NOT NULL")
