@@ -86,12 +86,12 @@ def with_copies(sized: DataFrame, documents: DataFrame) -> DataFrame:
 def mix_sources(documents: DataFrame) -> DataFrame:
     """``documents`` with each row repeated as its source's rate asks; the columns stay.
 
-    Documents of a source without any words are not taken.
+    Documents of a source without any words are not taken.  Other columns may have any name.
     """
     sized = documents.select("source", word_count("text").alias("size"))
-    taken = with_copies(sized, documents).filter("copies > 0")
-    return (taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*documents.columns))
+    rows = documents.select("doc_id", "source", F.struct(*documents.columns).alias("row"))
+    taken = with_copies(sized, rows).filter("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
