@@ -20,7 +20,9 @@ SEGMENT_TURNS = 512
 
 def _prefixes(turns: DataFrame) -> DataFrame:
     """``conv_id, turns, hash_a, hash_b, whole``: one row per prefix of every log."""
-    hashes = [F.xxhash64("turn", "role", "text", F.lit(seed)) for seed in (1, 2)]
+    # Hashing skips nulls, so their places are hashed as well.
+    nulls = [F.col(c).isNull() for c in ("turn", "role", "text")]
+    hashes = [F.xxhash64("turn", "role", "text", *nulls, F.lit(seed)) for seed in (1, 2)]
     hashed = turns.select("conv_id", "turn", hashes[0].alias("a"), hashes[1].alias("b")).distinct()
     parts = hashed.withColumn(
         "part", F.floor(F.coalesce(F.col("turn"), F.lit(-1)) / SEGMENT_TURNS))
