@@ -50,8 +50,12 @@ _LETTERS = 28  # border of a word, a-z, any other letter
 #: Three or more single letters or signs with gaps between them.
 _SPACED = re.compile(r"(?<![^\W_])(?<![^\W_]['’])(?:[^\W_]|[@$!|+(€£¡])(?:[\s.*_-]{1,3}(?:[^\W_]|[@$!|+(€£¡])(?![^\W_])){2,}")
 _GAPS = re.compile(r"([\s.*_-]+)")
-#: Signs that may be letters are left at the ends, but not when they are doubled at the end.
-_EDGES_BUT_SIGNS = re.compile(r"^[^\w@$!|+€£¡]+|(?:[^\w@$]|(?<=[@$])[@$]|[@$](?=[@$]))+$")
+_LEADING_SIGNS = re.compile(r"[^\w@$!|+€£¡]+")
+#: Signs that end a word when it goes on without a gap.
+_JOINTS = re.compile(r"[^\w@$!|+(€£¡'’]+")
+#: A character written so often in a row says no more than this many do.
+MOST_REPEATS = 8
+_LONG_RUN = re.compile(rf"(\S)\1{{{MOST_REPEATS},}}")
 _REPEATED = re.compile(r"(.)\1\1")
 _DOUBLED = re.compile(r"(.)\1")
 
@@ -141,7 +145,7 @@ class Speller:
 
     def restored(self, word: str) -> str:
         """``word`` without the signs around it; decoded if it mixes letters and signs or repeats them."""
-        whole = _EDGES_BUT_SIGNS.sub("", word)
+        whole = _bare(word)
         if whole.isalpha() and not _REPEATED.search(whole):
             return whole
         return self.decode(whole) if any(map(str.isalpha, whole)) else ""
@@ -174,6 +178,19 @@ def _stretched(feature: str) -> str:
     return "".join(re.escape(run[0][0]) + f"{{{len(run[0])},}}" for run in re.finditer(r"([^$])\1*", feature)) + "$" * feature.endswith("$")
 
 
+def _bare(word: str) -> str:
+    """``word`` without signs around it.
+
+    Signs that may be letters stay at its ends, but not doubled ones at its end.
+    """
+    leading = _LEADING_SIGNS.match(word)
+    start, end = leading.end() if leading else 0, len(word)
+    while end > start and (word[end - 1] in "@$" and (word[end - 2:end - 1] in ("@", "$") or word[end:end + 1] in ("@", "$"))
+                           or word[end - 1] not in "@$_" and not word[end - 1].isalnum()):
+        end -= 1
+    return word[start:end]
+
+
 class ToxicityModel:
     """Scores texts by ``chances``: how surely a word or beginning makes a text toxic.
 
@@ -204,7 +221,7 @@ class ToxicityModel:
         Where words end is part of the reading.  A known word counts too if
         reading it costs little more than the best reading of the letters around it.
         """
-        run = _EDGES_BUT_SIGNS.sub("", run)
+        run = _bare(run)
         found = {word: chance for word in self.speller.decode(run, borders=True).split() if (chance := self._chance(word))}
         letters = run if run.isalpha() else self.speller.decode(run)
         for start in range(len(letters)):
@@ -220,15 +237,23 @@ class ToxicityModel:
                     found[word] = self._chance(word)
         return found
 
+    def _read(self, written: str) -> tuple[float, str]:
+        """The chance of a written word, and the word as restored."""
+        word = self.speller.restored(written)
+        chance = self._chance(word)
+        return (chance, word) if chance else self._unstretched(_bare(written))
+
     def toxic_words(self, text: str | None) -> dict[str, float]:
-        """The restored words of ``text`` that may make it toxic, with their chances."""
-        lowered = (text or "").lower()
+        """The restored words of ``text`` that may make it toxic, with their chances.
+
+        A word is looked up whole, and then by its parts between signs.
+        """
+        lowered = _LONG_RUN.sub(lambda run: run[1] * MOST_REPEATS, (text or "").lower())
         words = {}
         for written in set(lowered.split()).difference(self.harmless):
-            word = self.speller.restored(written)
-            chance = self._chance(word)
-            if not chance:
-                chance, word = self._unstretched(_EDGES_BUT_SIGNS.sub("", written))
+            chance, word = self._read(written)
+            if not chance and len(parts := _JOINTS.split(written)) > 1:
+                chance, word = max((self._read(part) for part in parts if len(part) > 2), default=(0.0, ""))
             if chance:
                 words[word] = chance
             else:
