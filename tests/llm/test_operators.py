@@ -185,6 +185,11 @@ def test_near_duplicates(spark):
     assert found == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 8}
 
 
+def test_one_of_each_group_stays_whatever_the_columns(spark):
+    docs = spark.createDataFrame([(1, words(1, 50), "a"), (2, words(1, 50), "b"), (3, words(2, 50), None)], "doc_id long, text string, _kept string")
+    assert sorted(tuple(r)[::2] for r in near_duplicates.keep_one_of_each(docs).collect()) == [(1, "a"), (3, None)]
+
+
 def test_signature_places_with_shingles_keep_their_own():
     sampler = near_duplicates.Sampler()
     found = np.random.default_rng(4).integers(0, 1 << 32, 5000, dtype=np.uint32)

@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 from tidewater.llm.batches import small_batches
 from tidewater.llm.components import components
 from tidewater.llm.lookup import IntegerIndex
+from tidewater.llm.scratch import Scratch
 from tidewater.llm.words import word_hashes
-from tidewater.session import cut_lineage, new_run_dir
+from tidewater.session import cut_lineage
 from tidewater.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -191,13 +192,6 @@ def learn_weights(shingled: DataFrame) -> Weights:
     return Weights(named[counts["place"]], counts["n"].to_numpy() / max(total, 1))
 
 
-def _stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, so that their size is known."""
-    path = new_run_dir(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
 def _linked(pairs: DataFrame, shingled: DataFrame, weights) -> DataFrame:
     """The pairs (a, b) that reach the similarity."""
     @F.pandas_udf("boolean")
@@ -243,8 +237,11 @@ def _pairs(rows: DataFrame) -> DataFrame:
     return rows.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def _meeting(shingled: DataFrame, weights) -> tuple[DataFrame, DataFrame]:
-    """The texts that share a band with others: one row for each such band, and their shingles."""
+def _meeting(shingled: DataFrame, weights, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The texts that share a band with others: one row for each such band, and their shingles.
+
+    They are the tables ``meeting`` and ``candidates`` of ``scratch``.
+    """
     @F.pandas_udf("array<long>")
     def bands(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         sampler = Sampler()
@@ -253,12 +250,16 @@ def _meeting(shingled: DataFrame, weights) -> tuple[DataFrame, DataFrame]:
             yield pd.Series([sampler.bands(found, weights.value.of(found, counts)) for found, counts in sets], dtype=object)
 
     signed = shingled.select("doc_id", bands("shingles").alias("bands")).dropDuplicates(["doc_id"])
-    placed = _stored(signed.select("doc_id", F.explode("bands").alias("band")), "bands")
+    placed = scratch.store(signed.select("doc_id", F.explode("bands").alias("band")), "bands")
     shared = placed.groupBy("band").count().filter("count > 1").select("band")
-    meeting = cut_lineage(placed.join(shared, "band"))
-    candidates = _stored(shingled.join(meeting.select("doc_id").distinct(), "doc_id", "left_semi")
-                         .dropDuplicates(["doc_id"]), "candidates")
-    return _stored(meeting.join(_own_wording(candidates, weights), "doc_id"), "meeting"), candidates
+    meeting = scratch.store(placed.join(shared, "band"), "shared-bands")
+    scratch.drop("bands")
+    # Stored ids have a known size; if it allows, the shingles need no shuffle.
+    ids = scratch.store(meeting.select("doc_id").distinct(), "ids")
+    candidates = scratch.store(shingled.join(ids, "doc_id", "left_semi"), "candidates")
+    worded = scratch.store(meeting.join(_own_wording(candidates, weights), "doc_id"), "meeting")
+    scratch.drop("shared-bands", "ids")
+    return worded, candidates
 
 
 def _more_links(meeting: DataFrame, candidates: DataFrame, weights, links: DataFrame | None, turns: int) -> DataFrame:
@@ -302,18 +303,22 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                                         F.coalesce(F.col("text").rlike(r"\S"), F.lit(False)).alias("_words")))
     key = ["_same0", "_same1", "_same2"]
     texts = rows.filter("_words AND doc_id IS NOT NULL").groupBy(*key).agg(F.min("doc_id").alias("text_id"))
-    texts = _stored(texts, "distinct-texts")
-    copies = rows.select("doc_id").join(texts, F.col("doc_id") == F.col("text_id"), "left_anti")
-    shingled = _stored(_shingled(documents).join(copies, "doc_id", "left_anti"), "shingles")
+    scratch = Scratch(spark)
+    texts = scratch.store(texts, "distinct-texts")
+    copies = scratch.store(rows.select("doc_id").join(texts, F.col("doc_id") == F.col("text_id"), "left_anti"), "copies")
+    shingled = scratch.store(_shingled(documents).join(copies, "doc_id", "left_anti"), "shingles")
 
     equal = spark.sparkContext.broadcast(Weights(np.zeros(0, dtype=np.int64), np.zeros(0)))
-    meeting, candidates = _meeting(shingled, equal)
+    meeting, candidates = _meeting(shingled, equal, scratch)
     links = _more_links(meeting, candidates, equal, None, HUB_ROUNDS)
+    scratch.drop("meeting")
     others = cut_lineage(components(links).filter("id <> component").select(F.col("id").alias("doc_id")))
     weights = spark.sparkContext.broadcast(learn_weights(shingled.join(others, "doc_id", "left_anti")))
 
     links = cut_lineage(_linked(_pairs(links), candidates, weights))
-    links = _more_links(*_meeting(shingled, weights), weights, links, HUB_ROUNDS + 1)
+    scratch.drop("candidates")
+    links = _more_links(*_meeting(shingled, weights, scratch), weights, links, HUB_ROUNDS + 1)
+    scratch.drop("meeting", "candidates", "shingles")
     groups = components(links).withColumnRenamed("id", "text_id")
     of_text = texts.join(groups, "text_id", "left").select(*key, F.coalesce("component", "text_id").alias("_class"))
     return (rows.join(of_text, key, "left")
@@ -329,4 +334,4 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """``documents`` with one row of each group of near-duplicates; the columns stay."""
     kept = near_duplicates(documents).filter("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
