@@ -1,7 +1,7 @@
 """Exact top-k search by BM25 in an inverted index with block maxima.
 
 Documents are indexed in shards.  In a shard similar documents stand together,
-and for each word and block of documents the index keeps the best score that the
+and for each word and block of documents a search knows the best score that the
 word gives there.  A query adds these maxima up per block and passes over all
 blocks that cannot beat its k-th best document so far (block-max WAND).  Scores
 use statistics of all documents, so the best of all shards are the best of all.
@@ -83,13 +83,16 @@ def build_index(documents: DataFrame) -> DataFrame:
 class _Best:
     """The best documents of each query so far."""
 
-    def __init__(self, queries: int, k: int):
+    def __init__(self, queries: int, k: int, least: np.ndarray | None = None):
         self.k = k
+        #: Scores that the k-th best documents are known to reach.
+        self.least = np.zeros(queries) if least is None else least
         self.ids: list[np.ndarray] = [np.zeros(0, dtype=np.int64)] * queries
         self.scores: list[np.ndarray] = [np.zeros(0)] * queries
 
     def threshold(self, query: int) -> float:
-        return self.scores[query][-1] if len(self.scores[query]) == self.k else 0.0
+        own = self.scores[query][-1] if len(self.scores[query]) == self.k else 0.0
+        return max(own, self.least[query])
 
     def add(self, query: int, ids: np.ndarray, scores: np.ndarray) -> None:
         good = (scores >= self.threshold(query)) & (scores > 0)
@@ -148,9 +151,13 @@ class QueryBlock:
                 if now.any():
                     entry = own[now[block[own]]]
                     posting = _ranges(first[entry], postings[entry])
-                    total = np.bincount(document[posting], weights=score[posting], minlength=len(shard["ids"]))
+                    # Only the documents of these blocks get a sum.
+                    rank, inside = np.cumsum(now) - 1, np.flatnonzero(now)
+                    at = document[posting]
+                    total = np.bincount(rank[at // BLOCK_DOCUMENTS] * BLOCK_DOCUMENTS + at % BLOCK_DOCUMENTS, weights=score[posting])
                     hit = np.flatnonzero(total)
-                    best.add(number, shard["ids"][hit], total[hit])
+                    ids = shard["ids"][inside[hit // BLOCK_DOCUMENTS] * BLOCK_DOCUMENTS + hit % BLOCK_DOCUMENTS]
+                    best.add(number, ids, total[hit])
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -218,8 +225,19 @@ def _answer(spark: SparkSession, index: DataFrame, block: QueryBlock, documents:
     block.idf = np.log(1 + (documents - having_term + 0.5) / (having_term + 0.5))
     shared = spark.sparkContext.broadcast(block)
 
+    def kth_scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for shard in _arrays(batches):
+            best = _Best(len(shared.value.ids), k)
+            shared.value.search(shard, best)
+            yield pd.DataFrame({"least": [[best.threshold(query) for query in range(len(best.ids))]]})
+
+    # The k-th best score in one shard is a bound that the other shards start from.  It is
+    # lowered a little, as sums of the same scores may be rounded differently.
+    first = index.limit(1).mapInPandas(kth_scores, "least array<double>").first()
+    least = np.array(first["least"]) * (1 - 1e-9) if first else None
+
     def best_of_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best = _Best(len(shared.value.ids), k)
+        best = _Best(len(shared.value.ids), k, least)
         for shard in _arrays(batches):
             shared.value.search(shard, best)
         yield pd.DataFrame({"query_id": np.repeat(np.array(shared.value.ids, dtype=np.int64), [len(own) for own in best.ids]),
