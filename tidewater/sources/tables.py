@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 LANDED_TABLES = (
-    "ad_reports", "ad_objects", "ad_matches", "api_pages", "api_endpoints",
+    "ad_reports", "ad_objects", "ad_matches", "api_pages", "api_content_pages", "api_endpoints", "social_accounts",
     "claim_json_lines", "claim_csv_lines",
 )
 
