@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tidewater.llm import bpe, chat, html, language, mixing, near_duplicates, search, sharding, toxicity, vectors
@@ -226,6 +227,35 @@ def test_search_equals_brute_force(spark):
         assert [got.get((q, r), 0) for r in (1, 2, 3)] == pytest.approx(scores[:3])
 
 
+@pytest.mark.parametrize("common", [0, 40, 1024])
+def test_search_sums_only_documents_that_may_be_among_the_best(monkeypatch, common):
+    monkeypatch.setattr(search, "COMMON_WORDS", common)
+    texts = [search.words(words(i % 290, 200)) for i in range(300)]  # ten texts come twice
+    shard = next(search._arrays([pd.DataFrame([search._shard(list(range(300)), texts)])]))
+    block = search.QueryBlock(list(range(12)), [np.unique(text) for text in texts[:12]])
+    block.idf, block.mean_length = np.linspace(1, 5, len(block.terms)), 200.0
+    summed = []
+
+    class Counting(search._Best):
+        def add(self, query, ids, scores):
+            summed.append(len(ids))
+            super().add(query, ids, scores)
+
+    best = Counting(12, 3)
+    block.search(shard, best)
+    assert sum(summed) <= 12 * 6
+    for query, own in enumerate(block.queries):
+        scores = np.zeros(300)
+        for document, text in enumerate(texts):
+            found, counts = np.unique(text, return_counts=True)
+            place = block.index.find(found)
+            kept = np.isin(place, own)
+            scores[document] = (block.idf[place[kept]] * counts[kept] * 2.2 / (counts[kept] + 1.2)).sum()
+        expected = np.lexsort((np.arange(300), -scores.round(9)))[:3]
+        assert best.ids[query].tolist() == expected.tolist()
+        assert best.scores[query] == pytest.approx(scores[expected])
+
+
 def test_bitmaps_never_count_more_than_the_texts_differ():
     random = np.random.default_rng(3)
     for size in (0, 1, 60, 5000):

@@ -1,10 +1,15 @@
 """Exact top-k search by BM25 in an inverted index with block maxima.
 
 Documents are indexed in shards.  In a shard similar documents stand together,
-and for each word and block of documents a search knows the best score that the
-word gives there.  A query adds these maxima up per block and passes over all
-blocks that cannot beat its k-th best document so far (block-max WAND).  Scores
-use statistics of all documents, so the best of all shards are the best of all.
+and for each common word and block of documents a search knows the best score that
+the word gives there.  Few documents have the other words, whose scores are added up
+from their postings.  Both together bound the documents of a block, and a query passes
+over all blocks that cannot beat its k-th best document so far (block-max WAND).
+
+Many queries are answered at once, so that the maxima, and the common words in the
+blocks that are left, are added up by matrix products of single precision.  They only
+choose documents: those that may be among the best get their sum in double precision.
+Scores use statistics of all documents, so the best of all shards are the best of all.
 
 Queries are answered in blocks of bounded size, each against the whole index.
 """
@@ -30,6 +35,8 @@ SHARD_DOCUMENTS, SHARD_WORDS = 4096, 4_000_000
 BLOCK_DOCUMENTS = 16
 #: Queries that are answered together.
 QUERY_BLOCK = 4096
+#: Queries whose sums a task holds at once, and words of a shard that it sums by matrix products.
+QUERIES_AT_ONCE, COMMON_WORDS = 256, 1024
 
 
 def words(text: str | None) -> np.ndarray:
@@ -109,55 +116,73 @@ class QueryBlock:
         self.terms = np.unique(np.concatenate(queries)) if queries else np.zeros(0, dtype=np.int64)
         self.index = IntegerIndex(self.terms)
         self.queries = [self.index.find(query) for query in queries]
+        #: How many queries have each word.
+        self.asked = np.bincount(np.concatenate([np.zeros(0, dtype=np.int64), *self.queries]), minlength=len(self.terms))
         self.idf = np.zeros(len(self.terms))
         self.mean_length = 1.0
 
     def search(self, shard: dict[str, np.ndarray], best: _Best) -> None:
         """Add the best documents of a shard to ``best``."""
-        place = self.index.find(shard["terms"])
-        sizes = np.diff(shard["starts"])
-        term = np.repeat(place, sizes)
+        term = np.repeat(self.index.find(shard["terms"]), np.diff(shard["starts"]))
         known = term >= 0
+        if not known.any():
+            return
         term, document, count = term[known], shard["documents"][known], shard["counts"][known]
         length = K1 * (1 - B + B * shard["lengths"][document] / self.mean_length)
         score = self.idf[term] * count * (K1 + 1) / (count + length)
-        if not len(term):
-            return
-
-        # An entry is a word in a block: its first posting, and the best score there.
-        block = document // BLOCK_DOCUMENTS
-        first = np.flatnonzero(np.append(True, (term[1:] != term[:-1]) | (block[1:] != block[:-1])))
-        most = np.maximum.reduceat(score, first)
-        block, entry_term = block[first], term[first]
-        postings = np.diff(np.append(first, len(term)))
-        starts = np.full(len(self.terms), 0)
-        entries = np.bincount(entry_term, minlength=len(self.terms))
-        heads = np.flatnonzero(np.append(True, entry_term[1:] != entry_term[:-1]))
-        starts[entry_term[heads]] = heads
+        having = np.bincount(term, minlength=len(self.terms))
+        starts = np.cumsum(having) - having
         blocks = -(-len(shard["ids"]) // BLOCK_DOCUMENTS)
-
-        for number, query in enumerate(self.queries):
-            own = _ranges(starts[query], entries[query])
-            bound = np.bincount(block[own], weights=most[own], minlength=blocks) * (1 + 1e-9)
-            left = np.ones(blocks, dtype=bool)
-            # The most promising blocks first: they lift the threshold for the others.
-            for chosen in (np.argpartition(bound, -min(4, blocks))[-min(4, blocks):], None):
-                if chosen is None:
-                    now = left & (bound >= best.threshold(number)) & (bound > 0)
-                else:
-                    now = np.zeros(blocks, dtype=bool)
-                    now[chosen] = bound[chosen] >= best.threshold(number)
-                    left[chosen] = False
-                if now.any():
-                    entry = own[now[block[own]]]
-                    posting = _ranges(first[entry], postings[entry])
-                    # Only the documents of these blocks get a sum.
-                    rank, inside = np.cumsum(now) - 1, np.flatnonzero(now)
-                    at = document[posting]
-                    total = np.bincount(rank[at // BLOCK_DOCUMENTS] * BLOCK_DOCUMENTS + at % BLOCK_DOCUMENTS, weights=score[posting])
-                    hit = np.flatnonzero(total)
-                    ids = shard["ids"][inside[hit // BLOCK_DOCUMENTS] * BLOCK_DOCUMENTS + hit % BLOCK_DOCUMENTS]
-                    best.add(number, ids, total[hit])
+        places = blocks * BLOCK_DOCUMENTS
+
+        # Words that many queries ask for and many documents have get a row in a table of scores.
+        common = np.argsort(-having * self.asked, kind="stable")[:COMMON_WORDS]
+        row = np.full(len(self.terms), -1)
+        row[common] = np.arange(len(common))
+        tabled = row[term] >= 0
+        table = np.zeros((blocks, len(common), BLOCK_DOCUMENTS), dtype=np.float32)
+        table[document[tabled] // BLOCK_DOCUMENTS, row[term[tabled]], document[tabled] % BLOCK_DOCUMENTS] = score[tabled]
+        most = np.ascontiguousarray(table.max(axis=2).T)
+        # Sums of single precision are off by less than this share.
+        slack = (len(common) + 8) * float(np.finfo(np.float32).eps)
+
+        by_document = np.argsort(document, kind="stable")
+        words_in_order, scores_in_order = term[by_document].astype(np.int32), score[by_document]
+        words_of = np.bincount(document, minlength=places)
+        first_of = np.cumsum(words_of) - words_of
+        asked = np.zeros(len(self.terms), dtype=bool)
+        for begin in range(0, len(self.queries), QUERIES_AT_ONCE):
+            queries = self.queries[begin:begin + QUERIES_AT_ONCE]
+            number = np.repeat(np.arange(len(queries)), [len(query) for query in queries])
+            wanted = np.concatenate(queries)
+            in_table = row[wanted] >= 0
+            has = np.zeros((len(queries), len(common)), dtype=np.float32)
+            has[number[in_table], row[wanted[in_table]]] = 1
+            number, wanted = number[~in_table], wanted[~in_table]
+            posting = _ranges(starts[wanted], having[wanted])
+            total = np.bincount(np.repeat(number * places, having[wanted]) + document[posting], weights=score[posting],
+                                minlength=len(queries) * places).astype(np.float32).reshape(len(queries), blocks, BLOCK_DOCUMENTS)
+
+            least = np.array([best.threshold(begin + i) for i in range(len(queries))]) * (1 - slack)
+            left = (total.max(axis=2) + has @ most) * (1 + slack) >= least[:, None]
+            # Only the documents of these blocks get a whole sum.
+            for block in np.flatnonzero(left.any(axis=0)):
+                some = np.flatnonzero(left[:, block])
+                total[some, block] += has[some] @ table[block]
+            total = np.where(left[:, :, None], total, 0).reshape(len(queries), places)
+            if places > best.k:
+                kth = np.partition(total, places - best.k, axis=1)[:, places - best.k]
+                least = np.maximum(least, kth * (1 - 2 * slack))
+            good = (total >= least[:, None]) & (total > 0)
+            for i in np.flatnonzero(good.any(axis=1)):
+                found = np.flatnonzero(good[i])
+                posting = _ranges(first_of[found], words_of[found])
+                asked[queries[i]] = True
+                hit = asked[words_in_order[posting]]
+                asked[queries[i]] = False
+                exact = np.bincount(np.repeat(np.arange(len(found)), words_of[found])[hit],
+                                    weights=scores_in_order[posting[hit]], minlength=len(found))
+                best.add(begin + i, shard["ids"][found], exact)
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
