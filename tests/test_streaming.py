@@ -7,6 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from tidewater.operators import ledger
 from tidewater.plans import ads, claims as C, social as S
 from tidewater.streaming import ads as ads_stream
 from tidewater.streaming import claims as claims_stream
@@ -112,3 +113,10 @@ def test_ads_stream_quarantines_keys_repeated_later(spark, workdir):
     batch = ads.mart(ads.fact(spark.createDataFrame(first + later, schema)), ads.dim(objects))
     assert quarantine.filter(F.col("date") == "2026-10-01").count() == \
         batch.filter(F.col("date") == "2026-10-01").count()
+
+
+def test_known_deliveries_are_not_brought_to_the_driver(spark):
+    named = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], f"{ledger.ID} string, n int")
+    new = ledger.without_known(named, named.filter("n = 1").select(ledger.ID))
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
+    assert sorted_rows(new) == [("b", 2), (None, 3)]
