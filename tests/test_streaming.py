@@ -120,3 +120,27 @@ def test_known_deliveries_are_not_brought_to_the_driver(spark):
     new = ledger.without_known(named, named.filter("n = 1").select(ledger.ID))
     assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
     assert sorted_rows(new) == [("b", 2), (None, 3)]
+
+
+def test_marking_ads_rows_also_puts_their_days_together(spark):
+    rows = spark.createDataFrame([("2026-10-01", "a"), ("2026-10-01", "a"), ("2026-10-01", "b"), ("2026-10-02", None)],
+                                 "date string, pkey string")
+    marked = ads_stream.mark_states(rows)
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == plan.count("Exchange rangepartitioning(date") == 1
+    assert sorted_rows(marked) == [("2026-10-01", "a", "quarantine"), ("2026-10-01", "a", "quarantine"),
+                                   ("2026-10-01", "b", "mart"), ("2026-10-02", None, "quarantine")]
+
+
+def test_an_ads_report_file_that_comes_again_replaces_itself(spark, workdir):
+    schema = ads_stream.REPORT_ROW_SCHEMA
+
+    def report(file, impressions):
+        return (f"s3://l/{file}:100:facts-ads:2026-10-01:2026-10-01", "p", "100", f"1-{file}", json.dumps(
+            {"segments": {"date": "2026-10-01", "device": "DESKTOP", "adNetworkType": "SEARCH"},
+             "metrics": {"impressions": impressions}}))
+
+    dims = ads.dim_tuples(ads.dim(spark.createDataFrame([], schema)))
+    for epoch, rows in enumerate([[report("1", "4"), report("2", "5")], [report("3", "6")], [report("1", "7")]]):
+        ads_stream.apply_batch(spark.createDataFrame(rows, schema), dims, workdir, epoch)
+    assert sorted(r["impressions"] for r in ads_stream.read_mart(spark, workdir).collect()) == [5, 6, 7]

@@ -9,7 +9,9 @@ Per micro-batch, for each day the batch touches: drop the ledger rows of
 the batch's files (a replayed file replaces itself), add the new rows, and
 mark every row ``mart`` (non-NULL key seen once) or ``quarantine``.  A key
 that was unique and becomes repeated by a later file moves to the
-quarantine.  Only touched day partitions are rewritten.
+quarantine.  Only touched day partitions are rewritten, and their rows are
+shuffled once: by ranges of day and key, which serve the marking and the
+writing by day alike.
 """
 
 from __future__ import annotations
@@ -38,10 +40,13 @@ def report_file_stream(spark: SparkSession, folder: str,
 
 
 def mark_states(rows: DataFrame) -> DataFrame:
-    """``mart`` for rows whose non-NULL key occurs once, else ``quarantine``."""
+    """``mart`` for rows whose non-NULL key occurs once, else ``quarantine``.
+
+    The rows come out in ranges of ``date`` and ``pkey``, so that a task holds few dates.
+    """
     per_key = Window.partitionBy("date", "pkey")
     n = F.count(F.lit(1)).over(per_key)
-    return rows.withColumn(STATE, F.when(F.col("pkey").isNotNull() & (n == 1), "mart")
+    return rows.repartitionByRange("date", "pkey").withColumn(STATE, F.when(F.col("pkey").isNotNull() & (n == 1), "mart")
                            .otherwise("quarantine"))
 
 
@@ -57,12 +62,14 @@ def apply_batch(batch: DataFrame, dims: DataFrame, root: str, epoch: int) -> Non
     if ledger is None:
         content = staged
     else:
-        kept = (in_partitions_of(ledger, staged, ["date"]).join(files, "sourcefile", "left_anti")
-                .drop(STATE))
+        kept = in_partitions_of(ledger, staged, ["date"]).drop(STATE)
+        # Looked up by name alone, so that the rows are shuffled only if a file comes again.
+        if not kept.select("sourcefile").distinct().join(files, "sourcefile", "left_semi").isEmpty():
+            kept = kept.join(files, "sourcefile", "left_anti")
         content = kept.unionByName(staged)
-    write_partitioned(mark_states(content), f"{stage}/content", ["date"])
+    write_partitioned(mark_states(content), f"{stage}/content", ["date"], clustered=True)
     marked = read_stored(spark, f"{stage}/content", ledger_schema, ["date"])
-    write_partitioned(marked, f"{root}/ledger", ["date"], dynamic=ledger is not None)
+    write_partitioned(marked, f"{root}/ledger", ["date"], dynamic=ledger is not None, clustered=True)
 
 
 def maintain_mart(reports: DataFrame, objects: DataFrame, root: str,
