@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -167,7 +168,7 @@ def learn_weights(shingled: DataFrame) -> Weights:
     def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block: list[np.ndarray] = []
         size = 0
-        for batch in [*batches, None]:
+        for batch in chain(batches, [None]):
             if batch is not None:
                 found = [np.unique(np.frombuffer(own, dtype=np.uint32)) for own in batch["shingles"]]
                 block += found
@@ -262,16 +263,19 @@ def _meeting(shingled: DataFrame, weights, scratch: Scratch) -> tuple[DataFrame,
     return worded, candidates
 
 
-def _more_links(meeting: DataFrame, candidates: DataFrame, weights, links: DataFrame | None, turns: int) -> DataFrame:
-    """``links`` and those found in ``turns`` rounds; the round after ``HUB_ROUNDS`` finds all that join groups."""
+def _more_links(meeting: DataFrame, candidates: DataFrame, weights, links: DataFrame | None, turns: int,
+                scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """``links`` and those found in ``turns`` rounds, and the components (id, component) they make.
+
+    The round after ``HUB_ROUNDS`` finds all that join groups.
+    """
+    groups = None if links is None else components(links)
     for turn in range(turns):
-        groups = meeting.select("doc_id").distinct()
-        if links is None:
-            groups = groups.withColumn("group", F.col("doc_id"))
+        if groups is None:
+            grouped = meeting.withColumn("group", F.col("doc_id"))
         else:
-            merged = components(links).select(F.col("id").alias("doc_id"), "component")
-            groups = groups.join(merged, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("group"))
-        grouped = meeting.join(cut_lineage(groups), "doc_id")
+            grouped = (meeting.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+                       .select(*meeting.columns, F.coalesce("component", "doc_id").alias("group")))
         if turn < HUB_ROUNDS:
             order = F.col("own") / F.col("weight") if turn == 0 else F.xxhash64("doc_id", "band", F.lit(turn))
             others = grouped.groupBy("band").agg(F.min(F.struct(order, *grouped.columns)).alias("hub")).select("band", "hub.*")
@@ -283,9 +287,13 @@ def _more_links(meeting: DataFrame, candidates: DataFrame, weights, links: DataF
                  .filter("x.group < y.group" if turn == HUB_ROUNDS else "x.group <> y.group")
                  .filter(_most_similar() >= SIMILARITY)
                  .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
-        new = _linked(_pairs(found), candidates, weights)
-        links = cut_lineage(new if links is None else links.union(new))
-    return links
+        new = cut_lineage(_linked(_pairs(found), candidates, weights))
+        links = new if links is None else links.union(new)
+        # The components so far stand for the links that made them.
+        groups = components(new if groups is None else new.union(groups))
+        del grouped, others, apart, found
+        scratch.drop()
+    return links, groups
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -310,17 +318,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     equal = spark.sparkContext.broadcast(Weights(np.zeros(0, dtype=np.int64), np.zeros(0)))
     meeting, candidates = _meeting(shingled, equal, scratch)
-    links = _more_links(meeting, candidates, equal, None, HUB_ROUNDS)
+    links, groups = _more_links(meeting, candidates, equal, None, HUB_ROUNDS, scratch)
     scratch.drop("meeting")
-    others = cut_lineage(components(links).filter("id <> component").select(F.col("id").alias("doc_id")))
+    others = cut_lineage(groups.filter("id <> component").select(F.col("id").alias("doc_id")))
     weights = spark.sparkContext.broadcast(learn_weights(shingled.join(others, "doc_id", "left_anti")))
 
     links = cut_lineage(_linked(_pairs(links), candidates, weights))
     scratch.drop("candidates")
-    links = _more_links(*_meeting(shingled, weights, scratch), weights, links, HUB_ROUNDS + 1)
+    _, groups = _more_links(*_meeting(shingled, weights, scratch), weights, links, HUB_ROUNDS + 1, scratch)
     scratch.drop("meeting", "candidates", "shingles")
-    groups = components(links).withColumnRenamed("id", "text_id")
-    of_text = texts.join(groups, "text_id", "left").select(*key, F.coalesce("component", "text_id").alias("_class"))
+    of_text = (texts.join(groups.withColumnRenamed("id", "text_id"), "text_id", "left")
+               .select(*key, F.coalesce("component", "text_id").alias("_class")))
     return (rows.join(of_text, key, "left")
             .withColumn("class_id", F.when(F.col("_words"), F.coalesce("_class", "doc_id")).otherwise(F.col("doc_id")))
             .select("doc_id", "class_id", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True)).alias("kept")))

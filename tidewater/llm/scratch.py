@@ -27,7 +27,7 @@ class Scratch:
         return self.spark.read.parquet(path)
 
     def drop(self, *names: str) -> None:
-        """Delete tables, and let Spark delete the shuffle files of plans that are no longer used."""
+        """Delete tables, if any, and let Spark delete the shuffle files of plans that are no longer used."""
         for name in names:
             store, path = open_store(self.paths.pop(name))
             store.delete_dir(path)
