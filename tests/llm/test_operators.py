@@ -213,6 +213,20 @@ def test_near_copies_in_a_large_family_stay_together(spark):
     assert {r["doc_id"]: r["class_id"] for r in found} == {i: i if i % 3 else 0 for i in range(300)}
 
 
+def test_near_duplicates_hand_each_text_to_python_once_a_step(spark):
+    def python_steps(rows):
+        return rows._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython [")
+
+    docs = spark.createDataFrame([(1, "one two"), (2, " \n"), (3, None), (4, "two")], "doc_id long, text string")
+    shingled = near_duplicates._shingled(docs)
+    assert python_steps(shingled) == 1
+    assert sorted(r["doc_id"] for r in shingled.collect()) == [1, 4]
+    equal = spark.sparkContext.broadcast(near_duplicates.Weights(np.zeros(0, dtype=np.int64), np.zeros(0)))
+    worded = near_duplicates._own_wording(near_duplicates.cut_lineage(shingled), equal)
+    assert python_steps(worded) == 2  # one for the weights, one for the shingles of each text
+    assert {r["doc_id"]: (r["weight"], r["own"]) for r in worded.collect()} == {1: (1, 1), 4: (1, 1)}
+
+
 def test_search_equals_brute_force(spark):
     texts = [words(i, 30 + i) for i in range(60)] + [None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

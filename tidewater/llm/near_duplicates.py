@@ -149,8 +149,9 @@ def _shingled(documents: DataFrame) -> DataFrame:
         for batch in batches:
             yield pd.Series([shingles(text).tobytes() for text in batch], dtype=object)
 
-    texts = documents.select("doc_id", "text").dropna()
-    return texts.select("doc_id", pack("text").alias("shingles")).filter("length(shingles) > 0")
+    # A filter on the result would let Spark pack every text twice, in a second Python process.
+    texts = documents.select("doc_id", "text").dropna().filter(F.col("text").rlike(r"\S"))
+    return texts.select("doc_id", pack("text").alias("shingles"))
 
 
 def learn_weights(shingled: DataFrame) -> Weights:
@@ -218,6 +219,8 @@ def _own_wording(candidates: DataFrame, weights) -> DataFrame:
                              "found": [found.view(np.int32) for found in rare],
                              "bits": [bitmap(found) for found in rare]})
 
+    # Else Spark looks for empty arrays before it explodes them, and weighs every text twice for that.
+    weigh = weigh.asNondeterministic()
     weighed = candidates.select("doc_id", weigh("shingles").alias("of")).select("doc_id", "of.*")
     lonely = (weighed.select("doc_id", F.explode("found").alias("shingle"))
               .groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"))
