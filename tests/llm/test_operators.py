@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -92,6 +93,13 @@ def test_mix_keeps_columns_of_any_name(spark):
     assert mixed.columns == docs.columns and all(r["target"] == f"own{r['doc_id']}" and r["copies"] == r["doc_id"] for r in mixed.collect())
 
 
+def test_mix_holds_few_texts_at_once(spark, tmp_path):
+    spark.conf.unset("spark.sql.parquet.columnarReaderBatchSize")
+    spark.createDataFrame([(i, "a b", "en", "x", 3) for i in range(9)], DOCUMENT).write.parquet(f"{tmp_path}/docs")
+    assert mixing.mix_sources(spark.read.parquet(f"{tmp_path}/docs")).count() == 9
+    assert int(spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")) == 512
+
+
 def test_null_roles_and_texts_are_told_apart(spark):
     # Made-up turns: a role without a text is not a text without a role.
     turns = spark.createDataFrame([(1, 0, "a", None), (2, 0, None, "a"), (3, 0, None, None)], "conv_id long, turn long, role string, text string")
@@ -201,6 +209,18 @@ def test_signature_places_with_shingles_keep_their_own():
     assert (whole != part).tolist() == [True] + [False] * (near_duplicates.BANDS - 1)
 
 
+def test_frequent_shingles_take_little_memory():
+    random = np.random.default_rng(5)
+    texts = [np.unique(random.integers(0, 200_000, 200, dtype=np.uint32)) for _ in range(5000)]
+    keys, counts = np.unique(np.concatenate(texts), return_counts=True)
+    tracemalloc.start()
+    found = near_duplicates.frequent_shingles(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.tolist() == keys[counts >= 3].tolist() and most < 3 * sum(own.nbytes for own in texts)
+    assert near_duplicates.frequent_shingles(texts[:1]).tolist() == []
+
+
 def test_near_copies_in_a_large_family_stay_together(spark):
     # Made-up texts; a third of them are one text with two words changed in each.
     random, rows = np.random.default_rng(2), []

@@ -26,7 +26,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.batches import small_batches
+from tidewater.llm.batches import frees_memory, small_batches
 from tidewater.sources.tables import read_table
 
 #: Texts of this many characters together are cut into words and encoded at once.
@@ -294,6 +294,7 @@ def tokenized(documents: DataFrame, vocabulary: str) -> DataFrame:
     name = _shared(spark, vocabulary)
 
     @F.pandas_udf("token_ids array<int>, decoded string")
+    @frees_memory
     def encode_and_decode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(SparkFiles.get(name))
         for texts in batches:

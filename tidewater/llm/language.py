@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.batches import small_batches
+from tidewater.llm.batches import frees_memory, small_batches
 from tidewater.llm.lookup import IntegerIndex
 from tidewater.sources.tables import read_table
 
@@ -163,6 +163,7 @@ def identified(text: Column | str, models: LanguageModels, spark: SparkSession)
     shared = spark.sparkContext.broadcast(models)
 
     @F.pandas_udf("lang_pred string, score double, bits_per_byte double")
+    @frees_memory
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield shared.value.identify(texts)

@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.batches import small_batches
+from tidewater.llm.batches import frees_memory, small_batches
 from tidewater.llm.components import components
 from tidewater.llm.lookup import IntegerIndex
 from tidewater.llm.scratch import Scratch
@@ -145,6 +145,7 @@ class Sampler:
 def _shingled(documents: DataFrame) -> DataFrame:
     """``doc_id, shingles``: packed hashes of every text that has words."""
     @F.pandas_udf("binary")
+    @frees_memory
     def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series([shingles(text).tobytes() for text in batch], dtype=object)
@@ -154,6 +155,15 @@ def _shingled(documents: DataFrame) -> DataFrame:
     return texts.select("doc_id", pack("text").alias("shingles"))
 
 
+def frequent_shingles(texts: list[np.ndarray]) -> np.ndarray:
+    """The shingles that two texts and half the share ``FREQUENT`` of ``texts`` have; a text names each once."""
+    least = max(2, math.ceil(FREQUENT / 2 * len(texts)))
+    found = np.concatenate(texts)
+    found.sort()
+    # In order, a shingle that many texts have stands again that many places on, less one.
+    return np.unique(found[least - 1:][found[least - 1:] == found[:max(0, len(found) - least + 1)]])
+
+
 def learn_weights(shingled: DataFrame) -> Weights:
     """Weights by how many of the texts ``shingled`` come with a shingle; near copies should be left out.
 
@@ -166,6 +176,7 @@ def learn_weights(shingled: DataFrame) -> Weights:
     total = shingled.count()
     texts = shingled.select("shingles")
 
+    @frees_memory
     def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block: list[np.ndarray] = []
         size = 0
@@ -175,13 +186,13 @@ def learn_weights(shingled: DataFrame) -> Weights:
                 block += found
                 size += sum(map(len, found))
             if block and (batch is None or size >= BLOCK_SHINGLES):
-                keys, counts = np.unique(np.concatenate(block), return_counts=True)
-                yield pd.DataFrame({"shingle": keys[(counts > 1) & (counts >= FREQUENT / 2 * len(block))].astype(np.int64)})
+                yield pd.DataFrame({"shingle": frequent_shingles(block).astype(np.int64)})
                 block, size = [], 0
 
     named = texts.mapInPandas(frequent, "shingle long").distinct().toArrow().to_pandas()["shingle"].to_numpy()
     index = spark.sparkContext.broadcast(IntegerIndex(named))
 
+    @frees_memory
     def having(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             places = [index.value.find(np.unique(np.frombuffer(own, dtype=np.uint32)).astype(np.int64))
@@ -197,9 +208,11 @@ def learn_weights(shingled: DataFrame) -> Weights:
 def _linked(pairs: DataFrame, shingled: DataFrame, weights) -> DataFrame:
     """The pairs (a, b) that reach the similarity."""
     @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([similarity(np.frombuffer(a, dtype=np.uint32), np.frombuffer(b, dtype=np.uint32), weights.value)
-                          >= SIMILARITY for a, b in zip(left, right)], dtype=bool)
+    @frees_memory
+    def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for left, right in batches:
+            yield pd.Series([similarity(np.frombuffer(a, dtype=np.uint32), np.frombuffer(b, dtype=np.uint32), weights.value)
+                             >= SIMILARITY for a, b in zip(left, right)], dtype=bool)
 
     return (pairs.join(shingled.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(shingled.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
@@ -212,12 +225,14 @@ def _own_wording(candidates: DataFrame, weights) -> DataFrame:
     ``bits`` and ``own`` leave out the frequent shingles, so that each one weighs 1 or more.
     """
     @F.pandas_udf("weight double, found array<int>, bits array<long>")
-    def weigh(batch: pd.Series) -> pd.DataFrame:
-        sets = [np.unique(np.frombuffer(own, dtype=np.uint32), return_counts=True) for own in batch]
-        rare = [found[weights.value.of(found, 1) == 1] for found, _ in sets]
-        return pd.DataFrame({"weight": [weights.value.of(*own).sum() for own in sets],
-                             "found": [found.view(np.int32) for found in rare],
-                             "bits": [bitmap(found) for found in rare]})
+    @frees_memory
+    def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [np.unique(np.frombuffer(own, dtype=np.uint32), return_counts=True) for own in batch]
+            rare = [found[weights.value.of(found, 1) == 1] for found, _ in sets]
+            yield pd.DataFrame({"weight": [weights.value.of(*own).sum() for own in sets],
+                                "found": [found.view(np.int32) for found in rare],
+                                "bits": [bitmap(found) for found in rare]})
 
     # Else Spark looks for empty arrays before it explodes them, and weighs every text twice for that.
     weigh = weigh.asNondeterministic()
@@ -247,6 +262,7 @@ def _meeting(shingled: DataFrame, weights, scratch: Scratch) -> tuple[DataFrame,
     They are the tables ``meeting`` and ``candidates`` of ``scratch``.
     """
     @F.pandas_udf("array<long>")
+    @frees_memory
     def bands(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         sampler = Sampler()
         for batch in batches:

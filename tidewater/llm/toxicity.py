@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.batches import small_batches
+from tidewater.llm.batches import frees_memory, small_batches
 from tidewater.session import cut_lineage
 from tidewater.sources.tables import read_table
 
@@ -345,6 +345,7 @@ def toxicity(text: Column | str, model: ToxicityModel, spark: SparkSession) -> C
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
+    @frees_memory
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([shared.value.score(text) for text in texts], dtype="float64")
